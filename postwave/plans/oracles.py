@@ -16,6 +16,19 @@ def sql_text(name: str) -> str:
     return (SQL_FOLDER / f"{name}.sql").read_text()
 
 
+# Jobs whose final result is stated by another job's SQL: the streaming runs of the
+# language windows end with the batch table, and printing every message shows the
+# payload texts.
+SHARED_SQL = {
+    "print_every_message": "payload_text",
+    "language_windows_stream": "language_windows",
+    "language_windows_resume": "language_windows",
+    "language_windows_to_index": "language_windows",
+}
+
+
 def oracle_queries() -> dict[str, str]:
     """Every job that has reference SQL, by job name."""
-    return {path.stem: path.read_text() for path in sorted(SQL_FOLDER.glob("*.sql"))}
+    own = {path.stem: path.read_text() for path in sorted(SQL_FOLDER.glob("*.sql"))}
+    shared = {job: own[source] for job, source in SHARED_SQL.items()}
+    return {**own, **shared}
