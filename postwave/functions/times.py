@@ -65,7 +65,7 @@ def zone_date_parts(text: Column) -> tuple[Column, Column]:
     """
     ok = F.coalesce(text.rlike(ZONE_DATE_PATTERN), F.lit(False))
     wall = F.when(ok, _wall_time(text, ZONE_DATE_PATTERN, 8))
-    zone = F.when(ok, F.regexp_extract(text, ZONE_DATE_PATTERN, 7))
+    zone = F.when(wall.isNotNull(), F.regexp_extract(text, ZONE_DATE_PATTERN, 7))
     return wall, zone
 
 

@@ -55,10 +55,15 @@ def topic_source_parallel(spark: SparkSession, tables_dir: str,
     """Several topics read by ``readers`` parallel consumers of one group.
 
     Records are hash-distributed over the readers by their key, so each record is
-    delivered by exactly one reader, once, whatever the reader count.
+    delivered by exactly one reader, once, whatever the reader count. ``readers`` is a
+    lower bound: a large topic gets at least as many tasks as the shuffle width.
     """
     df = read_topic_table(spark, tables_dir, POST_MESSAGES, topics)
-    return distinct_records(df.repartition(readers, *RECORD_KEY))
+    return distinct_records(df.repartition(_reader_tasks(spark, readers), *RECORD_KEY))
+
+
+def _reader_tasks(spark: SparkSession, readers: int) -> int:
+    return max(readers, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def payload_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +85,7 @@ def raw_mentions(spark: SparkSession, tables_dir: str, phrase: str,
     """Records whose undecoded payload text contains ``phrase`` (case-sensitive)."""
     df = post_records(spark, tables_dir)
     if readers:
-        df = df.repartition(readers, *RECORD_KEY)
+        df = df.repartition(_reader_tasks(spark, readers), *RECORD_KEY)
     texts = df.select(*RECORD_KEY, payload_text().alias("value"))
     return distinct_records(filter_contains(texts, "value", phrase))
 
