@@ -10,7 +10,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "postwave",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """Create or reuse a session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and aggregations from runtime sizes, merges small
@@ -30,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "postwave",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_SETTING, checkpoint_dir)
     return builder.getOrCreate()
 
 
@@ -48,7 +51,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         # A single-machine session: its local disk is the whole cluster's storage.
         import tempfile
         root = tempfile.mkdtemp(prefix="postwave-")
-        spark.conf.set(CHECKPOINT_SETTING, root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; point it at a shared folder "

@@ -109,3 +109,79 @@ def stop_after_batches(query: StreamingQuery, batches: int, timeout_seconds: flo
             break
         time.sleep(0.2)
     query.stop()
+
+
+# ---------------------------------------------------------------- per-batch jobs
+
+def each_batch(stream: DataFrame, handle, checkpoint: str, once: bool = False,
+               interval: str = BATCH_INTERVAL) -> StreamingQuery:
+    """Run ``handle(batch_df, batch_id)`` on every micro-batch, with no state carried over."""
+    return with_trigger(stream.writeStream.foreachBatch(handle), checkpoint, once, interval).start()
+
+
+def show_english_users(batch: DataFrame, batch_id: int) -> None:
+    """Per batch: the batch's posts whose author language contains 'en'."""
+    from postwave.plans.batch_views import english_users_of
+    english_users_of(batch).show(truncate=False)
+
+
+def show_follower_counts(batch: DataFrame, batch_id: int) -> None:
+    """Per batch: messages per exact follower count, counted afresh in every batch."""
+    from postwave.plans.batch_views import follower_counts_of
+    follower_counts_of(batch).show(truncate=False)
+
+
+# ---------------------------------------------------------------- delimited records
+
+def index_records_batch(zones: DataFrame, index_folder: str, rejects_folder: str,
+                        resource: str | None = None):
+    """foreachBatch function: decode a batch of delimited records, upsert the valid ones
+    as documents keyed by post id (the latest delivery wins) and write the rejects.
+
+    Both outputs are keyed by the batch id, so a retried batch replaces its own output.
+    """
+    from postwave.config import ARRIVAL_ORDER
+    from postwave.functions.delimited import FIELD_NAMES
+    from postwave.operators.dedup import last_per_key
+    from postwave.operators.records import as_documents, parse_records, rejected_records, valid_records
+    from postwave.streaming.sinks import index_writer
+
+    upsert = index_writer(index_folder, ["tweetId"], resource)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_records(batch, zones, [*RECORD_KEY, "timestamp"]).persist()
+        try:
+            (rejected_records(parsed, RECORD_KEY).write.mode("overwrite")
+             .parquet(f"{rejects_folder}/batch={batch_id}"))
+            latest = last_per_key(valid_records(parsed), ["tweetId"], ARRIVAL_ORDER,
+                                  [f for f in FIELD_NAMES if f != "tweetId"])
+            upsert(as_documents(latest).drop("doc_id"), batch_id)
+        finally:
+            parsed.unpersist()
+
+    return handle
+
+
+def reply_pairs_stream(records: DataFrame, zones: DataFrame,
+                       max_delay: str | None = None) -> DataFrame:
+    """Replies paired with their originals, both sides read from the record stream.
+
+    Without ``max_delay`` the join keeps every record in state (exact for any delay).
+    With it, both sides carry a watermark on their creation time and a reply must come
+    within ``max_delay`` of the original, which bounds the join state.
+    """
+    from postwave.operators.joins import reply_pairs
+    from postwave.operators.records import parse_records, valid_records
+
+    valid = valid_records(parse_records(records, zones, [*RECORD_KEY, "timestamp"]))
+    if not max_delay:
+        return reply_pairs(valid, valid)
+    left = valid.withWatermark("createdAt", max_delay).alias("r")
+    right = valid.withWatermark("createdAt", max_delay).alias("o")
+    joined = left.join(right, F.expr(
+        f"r.inReplyToStatusId = o.tweetId AND r.inReplyToStatusId <> -1 "
+        f"AND r.createdAt BETWEEN o.createdAt - INTERVAL {max_delay} AND o.createdAt + INTERVAL {max_delay}"))
+    return joined.select(F.col("r.tweetId").alias("reply_id"), F.col("o.tweetId").alias("original_id"),
+                         F.col("r.userId").alias("reply_user_id"), F.col("o.userId").alias("original_user_id"),
+                         (F.unix_seconds(F.col("r.createdAt")) - F.unix_seconds(F.col("o.createdAt")))
+                         .alias("delay_seconds"))
