@@ -24,6 +24,7 @@ SHARED_SQL = {
     "language_windows_stream": "language_windows",
     "language_windows_resume": "language_windows",
     "language_windows_to_index": "language_windows",
+    "tracked_feed_language_windows_batch": "tracked_feed_language_windows",
 }
 
 

@@ -65,3 +65,17 @@ def reply_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reply paired with the record of the post it answers."""
     valid = decode_delimited(spark, tables_dir)
     return reply_pairs(valid, valid)
+
+
+def write_decoded_records(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write valid records as documents (author fields nested under ``user``) to
+    ``out_dir/documents`` and rejects with reason and raw text to ``out_dir/rejects``,
+    parsing every record once."""
+    from postwave.operators.records import as_documents
+
+    parsed = parsed_records(spark, tables_dir).persist()
+    try:
+        as_documents(valid_records(parsed)).write.mode("overwrite").parquet(f"{out_dir}/documents")
+        rejected_records(parsed, RECORD_KEY).write.mode("overwrite").parquet(f"{out_dir}/rejects")
+    finally:
+        parsed.unpersist()

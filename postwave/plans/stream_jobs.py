@@ -125,3 +125,36 @@ def dedup_posts_within_watermark(spark: SparkSession, tables_dir: str) -> DataFr
               .option("path", f"{run}/result"))
     await_finished(with_trigger(writer, f"{run}/checkpoint", once=True).start())
     return spark.read.parquet(f"{run}/result")
+
+
+def tracked_feed_language_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """End to end: publish the tracked feed posts to a topic as the producer would, then
+    consume that topic as a stream and count posts per language in sliding windows.
+
+    Both ends keep their progress: the publication is one atomic write of the topic
+    files, and the consumer checkpoints its offsets and window state.
+    """
+    from postwave.plans.feed_jobs import publish_json_feed
+    from postwave.streaming.sinks import publish_batch
+
+    run = run_folder(spark, "tracked_feed_language_windows")
+    publish_batch(publish_json_feed(spark, tables_dir), POST_TOPIC, folder=f"{run}/topic")
+    source = TopicSource(topics=[POST_TOPIC], folder=f"{run}/topic")
+    counts = language_window_counts(topic_stream(spark, source), evict=False)
+    writer = counts.writeStream.outputMode("complete").foreachBatch(result_table_writer(f"{run}/result"))
+    await_finished(with_trigger(writer, f"{run}/checkpoint", once=True).start())
+    return spark.read.parquet(f"{run}/result")
+
+
+def ingest_metrics_by_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intake per arrival minute computed on the stream, with per-trigger progress kept.
+
+    Returns the final per-minute table.
+    """
+    from postwave.streaming.jobs import intake_by_minute_stream
+
+    run = run_folder(spark, "ingest_metrics_by_minute")
+    metrics = intake_by_minute_stream(topic_stream(spark, _replay(tables_dir)))
+    writer = metrics.writeStream.outputMode("complete").foreachBatch(result_table_writer(f"{run}/result"))
+    await_finished(with_trigger(writer, f"{run}/checkpoint", once=True).start())
+    return spark.read.parquet(f"{run}/result")

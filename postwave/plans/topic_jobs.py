@@ -299,3 +299,27 @@ def keyword_language_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     kept = tracked_rows(posts, _keywords(spark, tables_dir), RECORD_KEY,
                         carry=["lang", "event_time"])
     return sliding_count(kept, "event_time", ["lang"])
+
+
+def write_clean_and_quarantined(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Publish every decoded post (a JSON object with an integer id) as compact JSON to a
+    clean topic folder (``out_dir/clean_topic``) and write the records that fail the
+    quarantine checks, with their reason, to ``out_dir/quarantine``, decoding each
+    record once. A post with an ill-typed field is published with that field null and
+    also quarantined, so the bad value can be traced."""
+    from postwave.config import CLEAN_POST_TOPIC
+    from postwave.functions.json_posts import POST_SCHEMA, decode_json
+    from postwave.streaming.sinks import publish_batch
+
+    texts = distinct_records(post_records(spark, tables_dir).select(
+        *RECORD_KEY, payload_text().alias("value")))
+    judged = texts.select(*RECORD_KEY, "value", reject_reason(F.col("value")).alias("reason"),
+                          decode_json(F.col("value"), POST_SCHEMA).alias("post")).persist()
+    try:
+        judged.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason", "value") \
+            .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        clean = judged.where(F.col("post.id").isNotNull())
+        publish_batch(clean.select(clean_post_json(F.col("post")).alias("value")),
+                      CLEAN_POST_TOPIC, folder=f"{out_dir}/clean_topic")
+    finally:
+        judged.unpersist()

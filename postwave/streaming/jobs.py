@@ -185,3 +185,56 @@ def reply_pairs_stream(records: DataFrame, zones: DataFrame,
                          F.col("r.userId").alias("reply_user_id"), F.col("o.userId").alias("original_user_id"),
                          (F.unix_seconds(F.col("r.createdAt")) - F.unix_seconds(F.col("o.createdAt")))
                          .alias("delay_seconds"))
+
+
+# ---------------------------------------------------------------- monitoring
+
+def intake_by_minute_stream(records: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
+    """Per arrival minute: messages, posts, rejects, posts without event time and the
+    newest event time, updated as records arrive; minutes close after ``delay``."""
+    from postwave.functions.json_posts import decode_json, narrow_schema
+    from postwave.functions.times import event_time_from_millis, floor_to_minute
+
+    post = decode_json(payload_text(F.col("value")), narrow_schema(["id", "timestamp_ms"]))
+    rows = records.select(*RECORD_KEY, "timestamp",
+                          post.getField("id").isNotNull().alias("is_post"),
+                          event_time_from_millis(post.getField("timestamp_ms")).alias("event_time"))
+    rows = distinct_deliveries(rows, delay)
+    is_post = F.col("is_post").cast("bigint")
+    return (rows.groupBy(F.window("timestamp", "1 minute").alias("minute"))
+            .agg(F.count(F.lit(1)).alias("messages"), F.sum(is_post).alias("posts"),
+                 (F.count(F.lit(1)) - F.sum(is_post)).alias("rejects"),
+                 F.sum((F.col("is_post") & F.col("event_time").isNull()).cast("bigint")).alias("no_event_time"),
+                 F.max("event_time").alias("max_event_time"))
+            .select(F.col("minute.start").alias("minute_start"), "messages", "posts", "rejects",
+                    "no_event_time", "max_event_time"))
+
+
+def trigger_progress(query: StreamingQuery) -> list[dict]:
+    """Input rows and processing rate of each trigger the query has run so far."""
+    return [{"batch": p.get("batchId"), "input_rows": p.get("numInputRows"),
+             "input_rows_per_second": p.get("inputRowsPerSecond"),
+             "processed_rows_per_second": p.get("processedRowsPerSecond")}
+            for p in query.recentProgress]
+
+
+def print_progress(spark) -> None:
+    """Print input rows and processing rate of every trigger of every query."""
+    from pyspark.sql.streaming import StreamingQueryListener
+
+    class ProgressPrinter(StreamingQueryListener):
+        def onQueryStarted(self, event):
+            pass
+
+        def onQueryProgress(self, event):
+            p = event.progress
+            print(f"[{p.name or p.id}] batch {p.batchId}: {p.numInputRows} rows, "
+                  f"{p.inputRowsPerSecond:.1f} in/s, {p.processedRowsPerSecond:.1f} processed/s")
+
+        def onQueryIdle(self, event):
+            pass
+
+        def onQueryTerminated(self, event):
+            pass
+
+    spark.streams.addListener(ProgressPrinter())
