@@ -9,6 +9,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from postwave.config import RECORD_KEY
 from postwave.functions.json_posts import (POST_SCHEMA, decode_json, is_blank, is_json_object,
                                            narrow_schema, payload_text)
+from postwave.functions.evaluation import once
 from postwave.functions.times import event_time_from_millis
 
 
@@ -26,7 +27,7 @@ def decode_records(records: DataFrame, paths: list[str] | None = None,
     schema = POST_SCHEMA if paths is None else narrow_schema(paths)
     keep = keep or []
     return records.select(*RECORD_KEY, *keep,
-                          decode_json(payload_text(F.col("value")), schema).alias("post"))
+                          once(decode_json(payload_text(F.col("value")), schema)).alias("post"))
 
 
 # Flat column names of a decoded post, in schema order, with the path each comes from.

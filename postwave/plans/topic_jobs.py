@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postwave.config import (ARRIVAL_ORDER, BATCH_INTERVAL_SECONDS, EU_POST_TOPIC,
                              POST_TOPIC, PREVIEW_ROWS, RECORD_KEY)
+from postwave.functions.evaluation import once
 from postwave.functions.json_posts import payload_text
 from postwave.operators.basic import count_by, filter_contains, filter_greater_than, min_max
 from postwave.operators.dedup import distinct_records, first_per_key
@@ -123,7 +124,7 @@ def parse_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_undecodable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that do not decode to a post, with their text and the first reason."""
     df = post_records(spark, tables_dir).select(*RECORD_KEY, payload_text().alias("value"))
-    judged = df.select(*RECORD_KEY, reject_reason(F.col("value")).alias("reason"), "value")
+    judged = df.select(*RECORD_KEY, once(reject_reason(F.col("value"))).alias("reason"), "value")
     return distinct_records(judged.where(F.col("reason").isNotNull()))
 
 
