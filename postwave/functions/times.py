@@ -36,12 +36,18 @@ def _month_number(abbreviation: Column) -> Column:
     return F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), abbreviation)
 
 
-def _wall_time(text: Column, pattern: str, year_group: int) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, pattern, i)
+def _wall_time(text: Column, year_at: int) -> Column:
+    """Wall-clock fields of a date text already validated against a pattern, as UTC.
+
+    The text is 'weekday month day HH:mm:ss <offset or zone> year' with single spaces,
+    so plain splits recover the fields; an impossible date (Feb 30) gives null.
+    """
+    parts = F.split(text, " ")
+    clock = F.split(F.get(parts, 3), ":")
     return F.try_make_timestamp(
-        part(year_group).cast("int"), _month_number(part(2)), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), part(6).cast("int"), F.lit("UTC"))
+        F.get(parts, year_at).cast("int"), _month_number(F.get(parts, 1)),
+        F.get(parts, 2).cast("int"), F.get(clock, 0).cast("int"), F.get(clock, 1).cast("int"),
+        F.get(clock, 2).cast("int"), F.lit("UTC"))
 
 
 def parse_offset_date(text: Column) -> Column:
@@ -51,11 +57,11 @@ def parse_offset_date(text: Column) -> Column:
     give null.
     """
     ok = F.coalesce(text.rlike(OFFSET_DATE_PATTERN), F.lit(False))
-    wall = _wall_time(text, OFFSET_DATE_PATTERN, 10)
-    sign = F.when(F.regexp_extract(text, OFFSET_DATE_PATTERN, 7) == "-", -1).otherwise(1)
-    offset_minutes = sign * (F.regexp_extract(text, OFFSET_DATE_PATTERN, 8).cast("int") * 60
-                             + F.regexp_extract(text, OFFSET_DATE_PATTERN, 9).cast("int"))
-    return F.when(ok, shift_minutes(wall, -offset_minutes))
+    offset = F.get(F.split(text, " "), 4)
+    sign = F.when(F.substring(offset, 1, 1) == "-", -1).otherwise(1)
+    offset_minutes = sign * (F.substring(offset, 2, 2).cast("int") * 60
+                             + F.substring(offset, 4, 2).cast("int"))
+    return F.when(ok, shift_minutes(_wall_time(text, 5), -offset_minutes))
 
 
 def zone_date_parts(text: Column) -> tuple[Column, Column]:
@@ -64,8 +70,8 @@ def zone_date_parts(text: Column) -> tuple[Column, Column]:
     Both are null when the text has another form or names an impossible date.
     """
     ok = F.coalesce(text.rlike(ZONE_DATE_PATTERN), F.lit(False))
-    wall = F.when(ok, _wall_time(text, ZONE_DATE_PATTERN, 8))
-    zone = F.when(wall.isNotNull(), F.regexp_extract(text, ZONE_DATE_PATTERN, 7))
+    wall = F.when(ok, _wall_time(text, 5))
+    zone = F.when(wall.isNotNull(), F.get(F.split(text, " "), 4))
     return wall, zone
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from postwave.config import RECORD_KEY
-from postwave.functions.json_posts import (POST_SCHEMA, decode_json, is_blank, is_json_object,
-                                           narrow_schema, payload_text)
+from postwave.functions.json_posts import (JSON_OPTIONS, POST_SCHEMA, decode_json, is_blank,
+                                           is_json_object, narrow_schema, payload_text)
 from postwave.functions.evaluation import once
 from postwave.functions.times import event_time_from_millis
 
@@ -60,7 +60,8 @@ _CHECKED_FIELDS = [("user.id", "bigint"), ("user.followers_count", "int"),
 _TYPED_CHECK_SCHEMA = _struct(
     ("id", LongType()), ("timestamp_ms", StringType()),
     ("user", _struct(("id", LongType()), ("followers_count", IntegerType()),
-                     ("friends_count", IntegerType()), ("favourites_count", IntegerType()))))
+                     ("friends_count", IntegerType()), ("favourites_count", IntegerType()))),
+    ("_corrupt_record", StringType()))
 # The same members read as text, which tells a present-but-ill-typed value from a missing one.
 _TEXT_CHECK_SCHEMA = _struct(
     ("user", _struct(("id", StringType()), ("followers_count", StringType()),
@@ -75,18 +76,29 @@ def reject_reason(text: Column) -> Column:
     The first that applies: 'empty' (null, empty or white space), 'malformed' (not one
     JSON object), 'not_a_post' (no integer member id), 'bad_field' (author id or counts
     present but not integers of their range, or timestamp_ms not a string of digits).
+
+    One typed parse settles most payloads: when it reports no corrupt input, the text is
+    an object whose checked members all have the right types. Only the rest are checked
+    for being an object and parsed again as text to find the ill-typed member.
     """
-    typed = decode_json(text, _TYPED_CHECK_SCHEMA)
+    typed = F.from_json(text, _TYPED_CHECK_SCHEMA,
+                        {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"})
+    clean = typed.getField("_corrupt_record").isNull()
+    no_id = typed.getField("id").isNull()
+    ts = typed.getField("timestamp_ms")
+    bad_time = F.coalesce(~ts.rlike(r"^[0-9]+\z"), F.lit(True))
     raw = decode_json(text, _TEXT_CHECK_SCHEMA)
     bad_member = F.lit(False)
     for path, _ in _CHECKED_FIELDS:
-        bad_member = bad_member | (raw.getField("user").getField(path.split(".")[1]).isNotNull()
-                                   & typed.getField("user").getField(path.split(".")[1]).isNull())
-    ts = typed.getField("timestamp_ms")
-    bad_time = F.coalesce(~ts.rlike(r"^[0-9]+\z"), F.lit(True))
+        member = path.split(".")[1]
+        bad_member = bad_member | (raw.getField("user").getField(member).isNotNull()
+                                   & typed.getField("user").getField(member).isNull())
     return (F.when(is_blank(text), "empty")
+            .when(clean & no_id, "not_a_post")
+            .when(clean & bad_time, "bad_field")
+            .when(clean, F.lit(None).cast("string"))
             .when(~is_json_object(text), "malformed")
-            .when(typed.getField("id").isNull(), "not_a_post")
+            .when(no_id, "not_a_post")
             .when(F.coalesce(bad_member, F.lit(False)) | bad_time, "bad_field"))
 
 
