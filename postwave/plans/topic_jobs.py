@@ -324,3 +324,51 @@ def write_clean_and_quarantined(spark: SparkSession, tables_dir: str, out_dir: s
                       CLEAN_POST_TOPIC, folder=f"{out_dir}/clean_topic")
     finally:
         judged.unpersist()
+
+
+# ---------------------------------------------------------------- trend reports
+
+TOP_HASHTAGS = 5
+
+
+def top_hashtags_per_window(spark: SparkSession, tables_dir: str, top: int = TOP_HASHTAGS) -> DataFrame:
+    """The ``top`` most used hashtags of each 7-minute sliding window.
+
+    A post counts once per distinct tag it carries. Ties are broken by the tag, so the
+    report is deterministic. Counting is a partial aggregation (a tag used by a third
+    of all posts still moves one row per task), and the top-k is cut inside each task
+    before the shuffle by window.
+    """
+    from pyspark.sql import Window
+
+    from postwave.config import WINDOW_SIZE, WINDOW_SLIDE
+    from postwave.functions.hashtags import hashtags
+
+    df = _decoded(spark, tables_dir, ["text", "timestamp_ms"])
+    posts = distinct_records(df.select(*RECORD_KEY, F.col("post.text").alias("text"),
+                                       post_event_time().alias("event_time")))
+    tags = posts.where(F.col("event_time").isNotNull()).select(
+        "event_time", F.explode(F.array_distinct(hashtags(F.col("text")))).alias("hashtag"))
+    counted = (tags.groupBy(F.window("event_time", WINDOW_SIZE, WINDOW_SLIDE).alias("window"), "hashtag")
+               .agg(F.count(F.lit(1)).alias("n")))
+    rank = F.row_number().over(Window.partitionBy("window").orderBy(F.desc("n"), F.asc("hashtag")))
+    ranked = counted.withColumn("rank", rank).where(F.col("rank") <= top)
+    return ranked.select(F.col("window.start").alias("window_start"),
+                         F.col("window.end").alias("window_end"), "hashtag", "n", "rank")
+
+
+def account_activity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per author and UTC day of event time, with the first and last event time.
+
+    Shows the heavy-tailed activity (and the bot account) per day; the per-(day,
+    author) counts combine inside each task before the shuffle.
+    """
+    df = _decoded(spark, tables_dir, ["user.id", "timestamp_ms"])
+    posts = distinct_records(df.select(*RECORD_KEY, F.col("post.user.id").alias("user_id"),
+                                       post_event_time().alias("event_time")))
+    timed = posts.where(F.col("event_time").isNotNull())
+    seconds = F.unix_seconds("event_time")
+    day = F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(86400)))
+    return timed.groupBy(day.alias("day"), "user_id").agg(
+        F.count(F.lit(1)).alias("posts"), F.min("event_time").alias("first_event_time"),
+        F.max("event_time").alias("last_event_time"))
