@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwave.config import ARRIVAL_ORDER, RECORD_KEY, RECORD_TOPIC
+from postwave.config import ARRIVAL_ORDER, RECORD_KEY
 from postwave.functions.delimited import FIELD_NAMES
 from postwave.operators.dedup import distinct_records, last_per_key
 from postwave.operators.joins import reply_pairs
@@ -17,8 +17,8 @@ from postwave.sources.zones import zone_lookup
 
 
 def _records(spark, tables_dir, keep=("timestamp",)) -> DataFrame:
-    """Distinct records of the delimited topic: key, ``keep`` columns and raw value."""
-    df = read_topic_table(spark, tables_dir, RECORD_MESSAGES, [RECORD_TOPIC])
+    """Distinct records of the delimited record table: key, ``keep`` columns and raw value."""
+    df = read_topic_table(spark, tables_dir, RECORD_MESSAGES)
     return distinct_records(df.select(*RECORD_KEY, *keep, "value"))
 
 

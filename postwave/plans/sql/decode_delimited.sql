@@ -1,7 +1,7 @@
 -- Valid delimited records with their nineteen typed fields.
 WITH m AS (
     SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(value) AS v
-    FROM record_messages WHERE topic = 'tweets_text'
+    FROM record_messages
 ), s AS (
     SELECT *, string_split(v, ' !& ') AS f FROM m
 ), p AS (

@@ -44,7 +44,7 @@ def test_valid_and_rejected_records_cover_every_record_once(spark, scale):
     valid = record_jobs.decode_delimited(spark, folder(scale)).select(*keys)
     rejected = record_jobs.delimited_record_rejects(spark, folder(scale)).select(*keys)
     all_records = (spark.read.parquet(os.path.join(folder(scale), "record_messages.parquet"))
-                   .where("topic = 'tweets_text'").select(*keys).distinct())
+                   .select(*keys).distinct())
     both = valid.unionByName(rejected)
     assert both.count() == all_records.count() == both.distinct().count()
     assert both.exceptAll(all_records).count() == 0
