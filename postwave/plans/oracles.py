@@ -25,6 +25,7 @@ SHARED_SQL = {
     "language_windows_resume": "language_windows",
     "language_windows_to_index": "language_windows",
     "tracked_feed_language_windows_batch": "tracked_feed_language_windows",
+    "ai_mentions": "ai_mentions_stream",
 }
 
 

@@ -158,3 +158,27 @@ def ingest_metrics_by_minute_stream(spark: SparkSession, tables_dir: str) -> Dat
     writer = metrics.writeStream.outputMode("complete").foreachBatch(result_table_writer(f"{run}/result"))
     await_finished(with_trigger(writer, f"{run}/checkpoint", once=True).start())
     return spark.read.parquet(f"{run}/result")
+
+
+def ai_mentions_stream(spark: SparkSession, tables_dir: str, readers: int = 4,
+                       preview_rows: int = 10) -> DataFrame:
+    """Raw messages mentioning 'Artificial Intelligence', read by ``readers`` parallel
+    tasks from the earliest record, with at most ``preview_rows`` of them shown per
+    micro-batch. Every match is also kept, and the kept matches are returned.
+    """
+    from postwave.config import RECORD_KEY
+    from postwave.streaming.jobs import distinct_deliveries, raw_mentions
+
+    run = run_folder(spark, "ai_mentions_stream")
+    source = TopicSource(topics=[POST_TOPIC], folder=tables_dir, file_glob=f"{POST_MESSAGES}.parquet",
+                         readers=readers, starting_offsets="earliest")
+    records = distinct_deliveries(topic_stream(spark, source))
+    mentions = raw_mentions(records, "Artificial Intelligence").select(*RECORD_KEY, "value")
+
+    def keep_and_preview(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{run}/result/batch={batch_id}")
+        batch.limit(preview_rows).show(truncate=80)
+
+    writer = mentions.writeStream.outputMode("append").foreachBatch(keep_and_preview)
+    await_finished(with_trigger(writer, f"{run}/checkpoint", once=True).start())
+    return spark.read.parquet(f"{run}/result").select(*RECORD_KEY, "value")
