@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postwave.config import ARRIVAL_ORDER, RECORD_KEY
 from postwave.functions.delimited import FIELD_NAMES
