@@ -11,20 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwave.config import RECORD_KEY
 
-
-def distinct_records(df: DataFrame, key: list[str] = RECORD_KEY) -> DataFrame:
+def distinct_records(df: DataFrame) -> DataFrame:
     """One row per topic record.
 
-    ``df`` must carry the record ``key`` and only columns that are functions of the
-    record, so copies stay identical and a hash ``distinct`` keeps one of each. Rows are
-    hash-partitioned on the key alone, which satisfies the distinct and leaves the
-    result partitioned by record, so a later regrouping per record needs no shuffle.
-    Project the columns a job needs before calling it: the shuffle then carries decoded
-    fields rather than raw payloads.
+    ``df`` must carry the record key (topic, partition, offset) and only columns that
+    are functions of the record, so copies stay identical and a hash ``distinct`` keeps
+    one of each. The distinct combines copies inside each task before the shuffle, so
+    even a record copied a million times sends at most one row per task. Project the
+    columns a job needs before calling it: the shuffle then carries decoded fields
+    rather than raw payloads.
     """
-    return df.repartition(*key).distinct()
+    return df.distinct()
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str],

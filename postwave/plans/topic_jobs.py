@@ -55,16 +55,20 @@ def topic_source_parallel(spark: SparkSession, tables_dir: str,
                           readers: int = 4) -> DataFrame:
     """Several topics read by ``readers`` parallel consumers of one group.
 
-    Records are hash-distributed over the readers by their key, so each record is
-    delivered by exactly one reader, once, whatever the reader count. ``readers`` is a
-    lower bound: a large topic gets at least as many tasks as the shuffle width.
+    Copies are combined inside each scan task, then records are hash-distributed by
+    their key over at least ``readers`` tasks, so each record is delivered by exactly
+    one reader, once, whatever the reader count.
     """
     df = read_topic_table(spark, tables_dir, POST_MESSAGES, topics)
-    return distinct_records(df.repartition(_reader_tasks(spark, readers), *RECORD_KEY))
+    return _spread(distinct_records(df), spark, readers)
 
 
-def _reader_tasks(spark: SparkSession, readers: int) -> int:
-    return max(readers, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def _spread(df: DataFrame, spark: SparkSession, readers: int) -> DataFrame:
+    """Hash-distribute records over ``readers`` tasks when that is more than the
+    session's shuffle width already gives them."""
+    if readers > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        return df.repartition(readers, *RECORD_KEY)
+    return df
 
 
 def payload_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,11 +88,9 @@ def union_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_mentions(spark: SparkSession, tables_dir: str, phrase: str,
                  readers: int | None = None) -> DataFrame:
     """Records whose undecoded payload text contains ``phrase`` (case-sensitive)."""
-    df = post_records(spark, tables_dir)
-    if readers:
-        df = df.repartition(_reader_tasks(spark, readers), *RECORD_KEY)
-    texts = df.select(*RECORD_KEY, payload_text().alias("value"))
-    return distinct_records(filter_contains(texts, "value", phrase))
+    texts = post_records(spark, tables_dir).select(*RECORD_KEY, payload_text().alias("value"))
+    found = distinct_records(filter_contains(texts, "value", phrase))
+    return _spread(found, spark, readers) if readers else found
 
 
 def big_data_raw_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
