@@ -14,7 +14,8 @@ from postwave.config import (ARRIVAL_ORDER, BATCH_INTERVAL_SECONDS, EU_POST_TOPI
                              POST_TOPIC, PREVIEW_ROWS, RECORD_KEY)
 from postwave.functions.evaluation import once
 from postwave.functions.json_posts import payload_text
-from postwave.operators.basic import count_by, filter_contains, filter_greater_than, min_max
+from postwave.operators.basic import (count_by, filter_contains, filter_greater_than, min_max,
+                                      select_field)
 from postwave.operators.dedup import distinct_records, first_per_key
 from postwave.operators.lateness import behind_watermark
 from postwave.operators.monitoring import intake_by_minute, partition_progress
@@ -149,7 +150,7 @@ def english_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def big_data_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _distinct_fields(spark, tables_dir, {"text": "text"})
-    return filter_contains(df, "text", "big data").select("text")
+    return select_field(filter_contains(df, "text", "big data"), "text")
 
 
 def count_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,7 +175,7 @@ def count_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def followers_over_100(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _distinct_fields(spark, tables_dir, {"followers_count": "user.followers_count"})
-    return filter_greater_than(df, "followers_count", 100).select("followers_count")
+    return select_field(filter_greater_than(df, "followers_count", 100), "followers_count")
 
 
 def followers_min_max(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,11 +68,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job_name: str) -> str:
     """A new folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/postwave/{job_name}/{uuid.uuid4().hex}"
-
-
-def enable_checkpoints(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write below the shared checkpoint root."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{root}/postwave/lineage")
-    return root

@@ -118,3 +118,12 @@ def test_record_split_and_integer_text(spark):
     got = one_column(spark, ["12", "-3", "-", "", "1.2E18", "12a0", "9223372036854775808",
                              "-9223372036854775808", "007", None], is_integer_text)
     assert got == [True, True, False, False, False, False, False, True, True, False]
+
+
+def test_keyword_files_are_read_with_line_numbers(spark, tmp_path):
+    (tmp_path / "a.txt").write_text("scala, kafka\n\n#AI,  big data \n")
+    from postwave.sources.keywords import keyword_table, read_keyword_files
+    lines = read_keyword_files(spark, str(tmp_path / "a.txt"))
+    assert [(r["line_no"], r["line"]) for r in lines.orderBy("line_no").collect()] == [
+        (1, "scala, kafka"), (2, ""), (3, "#AI,  big data "), (4, "")]
+    assert sorted(r[0] for r in keyword_table(lines).collect()) == ["#ai", "#big data", "#kafka", "#scala"]
