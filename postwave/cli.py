@@ -81,6 +81,7 @@ def run(argv: list[str] | None = None) -> None:
         zones = zone_lookup(read_table(spark, args.tables, ZONE_OFFSETS))
         stream = topic_stream(spark, _source(args, RECORD_TOPIC))
         if args.job == "index-records":
+            stream = jobs.distinct_deliveries(stream)
             handle = jobs.index_records_batch(zones, f"{ckpt}/index", f"{ckpt}/rejects", args.index)
             query = jobs.each_batch(stream, handle, f"{ckpt}/checkpoint", once=args.drain)
         else:

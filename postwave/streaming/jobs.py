@@ -166,16 +166,19 @@ def reply_pairs_stream(records: DataFrame, zones: DataFrame,
                        max_delay: str | None = None) -> DataFrame:
     """Replies paired with their originals, both sides read from the record stream.
 
-    Without ``max_delay`` the join keeps every record in state (exact for any delay).
-    With it, both sides carry a watermark on their creation time and a reply must come
-    within ``max_delay`` of the original, which bounds the join state.
+    Without ``max_delay`` the join keeps every record in state (exact for any delay),
+    and repeated deliveries of a record are dropped first. With it, both sides carry a
+    watermark on their creation time and a reply must come within ``max_delay`` of the
+    original, which bounds the join state.
     """
     from postwave.operators.joins import reply_pairs
     from postwave.operators.records import parse_records, valid_records
 
-    valid = valid_records(parse_records(records, zones, [*RECORD_KEY, "timestamp"]))
     if not max_delay:
+        valid = valid_records(parse_records(distinct_deliveries(records), zones,
+                                            [*RECORD_KEY, "timestamp"]))
         return reply_pairs(valid, valid)
+    valid = valid_records(parse_records(records, zones, [*RECORD_KEY, "timestamp"]))
     left = valid.withWatermark("createdAt", max_delay).alias("r")
     right = valid.withWatermark("createdAt", max_delay).alias("o")
     joined = left.join(right, F.expr(

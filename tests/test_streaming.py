@@ -88,3 +88,23 @@ def test_update_mode_ends_with_the_latest_counts(spark):
         ("00:00", "fr", 1), ("00:03", "fr", 1), ("00:09", "fr", 1), ("00:12", "fr", 1),
         ("00:15", "en", 3), ("00:18", "en", 3), ("00:21", "en", 1), ("00:36", "de", 1),
         ("00:39", "de", 1)])
+
+
+def test_streamed_reply_pairs_equal_the_batch_join(spark):
+    from collections import Counter
+
+    from postwave.plans.record_jobs import reply_join
+    from postwave.sources.tables import read_table
+    from postwave.sources.zones import zone_lookup
+    from postwave.streaming.jobs import reply_pairs_stream
+    from tests.conftest import tables
+
+    folder = tables("sf0.01")
+    root = tempfile.mkdtemp(prefix="replies-", dir=spark.conf.get("spark.checkpoint.dir"))
+    source = TopicSource(topics=["tweets_text"], folder=folder, file_glob="record_messages.parquet")
+    pairs = reply_pairs_stream(topic_stream(spark, source), zone_lookup(read_table(spark, folder, "zone_offsets")))
+    writer = pairs.writeStream.outputMode("append").format("parquet").option("path", f"{root}/out")
+    await_finished(with_trigger(writer, f"{root}/checkpoint", once=True).start(), 300)
+    streamed = Counter(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
+    batch = Counter(tuple(r) for r in reply_join(spark, folder).collect())
+    assert streamed == batch and sum(batch.values()) > 0
