@@ -213,11 +213,22 @@ def intake_by_minute_stream(records: DataFrame, delay: str = REDELIVERY_DELAY) -
                     "no_event_time", "max_event_time"))
 
 
+def observe_intake(records: DataFrame, name: str = "intake") -> DataFrame:
+    """Attach per-trigger intake metrics to a record stream: messages and payload bytes.
+
+    The values are computed alongside the query (no extra job) and reported in each
+    trigger's progress under ``name``.
+    """
+    return records.observe(name, F.count(F.lit(1)).alias("messages"),
+                           F.sum(F.length(F.col("value"))).alias("payload_bytes"))
+
+
 def trigger_progress(query: StreamingQuery) -> list[dict]:
-    """Input rows and processing rate of each trigger the query has run so far."""
+    """Input rows, processing rate and observed metrics of each trigger run so far."""
     return [{"batch": p.get("batchId"), "input_rows": p.get("numInputRows"),
              "input_rows_per_second": p.get("inputRowsPerSecond"),
-             "processed_rows_per_second": p.get("processedRowsPerSecond")}
+             "processed_rows_per_second": p.get("processedRowsPerSecond"),
+             "observed": p.get("observedMetrics", {})}
             for p in query.recentProgress]
 
 

@@ -108,3 +108,18 @@ def test_streamed_reply_pairs_equal_the_batch_join(spark):
     streamed = Counter(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
     batch = Counter(tuple(r) for r in reply_join(spark, folder).collect())
     assert streamed == batch and sum(batch.values()) > 0
+
+
+def test_trigger_progress_reports_observed_intake(spark):
+    from postwave.streaming.jobs import observe_intake, trigger_progress
+    from tests.conftest import tables
+
+    root = tempfile.mkdtemp(prefix="observe-", dir=spark.conf.get("spark.checkpoint.dir"))
+    source = TopicSource(topics=["tweets"], folder=tables("sf0.001"), file_glob="post_messages.parquet")
+    stream = observe_intake(topic_stream(spark, source)).select("topic", "partition", "offset")
+    writer = stream.writeStream.format("parquet").option("path", f"{root}/out")
+    query = with_trigger(writer, f"{root}/checkpoint", once=True).start()
+    await_finished(query, 300)
+    progress = [p for p in trigger_progress(query) if p["input_rows"]]
+    topic_rows = spark.read.parquet(f"{tables('sf0.001')}/post_messages.parquet").where("topic = 'tweets'").count()
+    assert sum(p["observed"]["intake"]["messages"] for p in progress) == topic_rows
