@@ -10,7 +10,9 @@ order, computed here as a distributed prefix scan:
 3. per range, the maximum of all earlier ranges, from a table of one row per range,
    which is therefore small by construction and broadcast to step 2's output.
 
-No task ever holds more than one range, and nothing passes through the driver.
+Step 2's output is checkpointed, so steps 2 and 3 read the same ranges. No task ever
+holds more than one range, and nothing passes through the driver. Building the result
+runs the scan (an eager checkpoint); the rest stays lazy.
 """
 
 from __future__ import annotations
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from postwave.config import WATERMARK_DELAY_SECONDS
+from postwave.session import checkpoint_root
 
 
 def _running_max_function():
@@ -59,15 +62,19 @@ def behind_watermark(rows: DataFrame, order: list[str], time_column: str = "even
     be unique. Event times are taken at whole-second precision.
     """
     spark = rows.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     carry_cols = [c for c in rows.columns if c != time_column]
     ordered = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .select(*carry_cols, F.unix_seconds(F.col(time_column)).alias("_sec"),
                        F.spark_partition_id().alias("_part")))
     out_schema = StructType(ordered.schema.fields + [StructField("_prev", LongType(), True)])
-    within = ordered.mapInArrow(_running_max_function(), out_schema)
+    # The scan is materialised once in the shared checkpoint folder, so the per-range
+    # maxima and the rows they are joined back to come from the same ranges, and a lost
+    # executor cannot make a recomputed range disagree with its maximum.
+    within = ordered.mapInArrow(_running_max_function(), out_schema).checkpoint()
 
-    per_range = ordered.groupBy("_part").agg(F.max("_sec").alias("_range_max"))
+    per_range = within.groupBy("_part").agg(F.max("_sec").alias("_range_max"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_range.select("_part", F.max("_range_max").over(before).alias("_carry"))
     # One row per range partition: bounded by ``n``, so broadcasting it is safe.
