@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postwave.config import BROADCAST_ROW_LIMIT
+from postwave.config import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT
 
 
 def _col(c: Column | str) -> Column:
@@ -54,13 +54,18 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Mark a lookup table for broadcast only after checking that it is small.
 
-    The check counts at most ``max_rows + 1`` rows. A larger table is returned
-    unmarked, so the join falls back to a shuffle join (which adaptive execution may
-    still turn into a broadcast from runtime sizes).
+    One bounded job counts at most ``max_rows + 1`` rows and their size as JSON text. A
+    larger table is returned unmarked, so the join falls back to a shuffle join (which
+    adaptive execution may still turn into a broadcast from runtime sizes).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    sample = df.limit(max_rows + 1)
+    stats = sample.agg(F.count(F.lit(1)).alias("rows"),
+                       F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in df.columns]))))
+                       .alias("bytes")).first()
+    if stats["rows"] <= max_rows and (stats["bytes"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df

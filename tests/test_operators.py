@@ -122,3 +122,23 @@ def test_reject_reasons_come_in_order(spark):
     assert valid[10]["text"] == "" and valid[11]["text"] == 'line one\n"two"'
     assert valid[10]["createdAt"].replace(tzinfo=timezone.utc) == datetime(2026, 3, 2, 9, 0, 30, tzinfo=timezone.utc)
     assert valid[10]["geoLocation"] is None and valid[10]["userLocation"] == "Paris"
+
+
+def test_lookups_are_broadcast_only_when_small(spark):
+    from postwave.operators.basic import bounded_broadcast
+
+    small = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    big = spark.range(50).selectExpr("CAST(id AS STRING) AS k", "CAST(id AS INT) AS v")
+    facts = spark.range(200).selectExpr("CAST(id % 60 AS STRING) AS k")
+
+    def plan(lookup):
+        import contextlib
+        import io
+        text = io.StringIO()
+        with contextlib.redirect_stdout(text):
+            facts.join(lookup, "k").explain(extended=True)
+        return text.getvalue().split("== Physical Plan ==")[0]
+
+    assert "broadcast" in plan(bounded_broadcast(small, max_rows=10)).lower()
+    assert "broadcast" not in plan(bounded_broadcast(big, max_rows=10)).lower()
+    assert "broadcast" not in plan(bounded_broadcast(small, max_rows=10, max_bytes=5)).lower()
