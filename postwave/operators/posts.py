@@ -70,8 +70,8 @@ _TEXT_CHECK_SCHEMA = _struct(
 REJECT_REASONS = ["empty", "malformed", "not_a_post", "bad_field"]
 
 
-def reject_reason(text: Column) -> Column:
-    """Why a payload is not an acceptable post, or null when it is.
+def with_reject_reason(df: DataFrame, text: str = "value") -> DataFrame:
+    """``df`` with ``reason``: why its payload text is not an acceptable post, or null.
 
     The first that applies: 'empty' (null, empty or white space), 'malformed' (not one
     JSON object), 'not_a_post' (no integer member id), 'bad_field' (author id or counts
@@ -79,15 +79,23 @@ def reject_reason(text: Column) -> Column:
 
     One typed parse settles most payloads: when it reports no corrupt input, the text is
     an object whose checked members all have the right types. Only the rest are checked
-    for being an object and parsed again as text to find the ill-typed member.
+    for being an object and parsed again as text to find the ill-typed member. The
+    typed parse and the reason are each evaluated once per row.
     """
-    typed = F.from_json(text, _TYPED_CHECK_SCHEMA,
+    typed = F.from_json(F.col(text), _TYPED_CHECK_SCHEMA,
                         {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"})
+    staged = df.select("*", once(typed).alias("_typed"))
+    dirty = F.col("_typed").getField("_corrupt_record").isNotNull()
+    staged = staged.select("*", F.when(dirty, decode_json(F.col(text), _TEXT_CHECK_SCHEMA)).alias("_raw"))
+    reason = _reason(F.col(text), F.col("_typed"), F.col("_raw"))
+    return staged.select(*df.columns, once(reason).alias("reason"))
+
+
+def _reason(text: Column, typed: Column, raw: Column) -> Column:
     clean = typed.getField("_corrupt_record").isNull()
     no_id = typed.getField("id").isNull()
     ts = typed.getField("timestamp_ms")
     bad_time = F.coalesce(~ts.rlike(r"^[0-9]+\z"), F.lit(True))
-    raw = decode_json(text, _TEXT_CHECK_SCHEMA)
     bad_member = F.lit(False)
     for path, _ in _CHECKED_FIELDS:
         member = path.split(".")[1]

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from postwave.config import (ARRIVAL_ORDER, BATCH_INTERVAL_SECONDS, EU_POST_TOPIC,
                              POST_TOPIC, PREVIEW_ROWS, RECORD_KEY)
-from postwave.functions.evaluation import once
 from postwave.functions.json_posts import payload_text
 from postwave.operators.basic import (count_by, filter_contains, filter_greater_than, min_max,
                                       select_field)
@@ -20,7 +19,7 @@ from postwave.operators.dedup import distinct_records, first_per_key
 from postwave.operators.lateness import behind_watermark
 from postwave.operators.monitoring import intake_by_minute, partition_progress
 from postwave.operators.posts import (clean_post_json, decode_records, flatten_post,
-                                      post_event_time, reject_reason)
+                                      post_event_time, with_reject_reason)
 from postwave.operators.tracking import matched_keywords, posts_per_keyword, tracked_rows
 from postwave.operators.windows import sliding_count
 from postwave.sources.keywords import keyword_words
@@ -127,7 +126,7 @@ def parse_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_undecodable(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that do not decode to a post, with their text and the first reason."""
     df = post_records(spark, tables_dir).select(*RECORD_KEY, payload_text().alias("value"))
-    judged = df.select(*RECORD_KEY, once(reject_reason(F.col("value"))).alias("reason"), "value")
+    judged = with_reject_reason(df).select(*RECORD_KEY, "reason", "value")
     return distinct_records(judged.where(F.col("reason").isNotNull()))
 
 
@@ -317,8 +316,8 @@ def write_clean_and_quarantined(spark: SparkSession, tables_dir: str, out_dir: s
 
     texts = distinct_records(post_records(spark, tables_dir).select(
         *RECORD_KEY, payload_text().alias("value")))
-    judged = texts.select(*RECORD_KEY, "value", reject_reason(F.col("value")).alias("reason"),
-                          decode_json(F.col("value"), POST_SCHEMA).alias("post")).persist()
+    judged = with_reject_reason(texts).select(
+        *RECORD_KEY, "value", "reason", decode_json(F.col("value"), POST_SCHEMA).alias("post")).persist()
     try:
         judged.where(F.col("reason").isNotNull()).select(*RECORD_KEY, "reason", "value") \
             .write.mode("overwrite").parquet(f"{out_dir}/quarantine")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postwave.functions.json_posts import POST_SCHEMA
-from postwave.operators.posts import reject_reason
+from postwave.operators.posts import with_reject_reason
 from postwave.plans import feed_jobs, record_jobs, stream_jobs, topic_jobs
 from tests.conftest import data_root
 
@@ -109,6 +109,6 @@ def test_reject_reasons_for_odd_payloads(spark):
         ('{"id": 5, "timestamp_ms": "17", "user": {"id": 9, "followers_count": null}}', None),
         ('{"id": 5, "timestamp_ms": "1772409630000", "text": "ok"}', None),
     ]
-    df = spark.createDataFrame([(v,) for v, _ in cases], "v string")
-    got = [r[0] for r in df.select(reject_reason(F.col("v"))).collect()]
+    df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, v string")
+    got = [r["reason"] for r in with_reject_reason(df, "v").orderBy("i").collect()]
     assert got == [reason for _, reason in cases]
