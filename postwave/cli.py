@@ -43,11 +43,29 @@ def run(argv: list[str] | None = None) -> None:
     parser.add_argument("--out-topic")
     parser.add_argument("--index", default=None, help=f"search index resource, e.g. {INDEX_RESOURCE}")
     parser.add_argument("--drain", action="store_true", help="stop once the available input is processed")
+    parser.add_argument("--state-partitions", type=int,
+                        help="state partitions of a new streaming query (default: cluster cores)")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master, f"postwave-{args.job}", checkpoint_dir=args.checkpoint)
     ckpt = f"{args.checkpoint.rstrip('/')}/{args.job}"
 
+    from postwave.streaming import jobs, sinks
+
+    if args.job in ("publish-json", "publish-delimited"):
+        from postwave.plans import feed_jobs
+        table = (feed_jobs.publish_json_feed if args.job == "publish-json"
+                 else feed_jobs.publish_delimited_feed)(spark, args.tables)
+        sinks.publish_batch(table, args.out_topic or (POST_TOPIC if args.job == "publish-json" else RECORD_TOPIC),
+                            brokers=args.brokers, folder=args.folder,
+                            batch_size=args.batch_size, linger_ms=args.linger_ms)
+        return
+    with jobs.state_width(spark, args.state_partitions):
+        query = _start_stream(spark, args, ckpt)
+    query.awaitTermination()
+
+
+def _start_stream(spark, args, ckpt):
     from postwave.streaming import jobs, sinks
     from postwave.streaming.sources import topic_stream
 
@@ -88,15 +106,7 @@ def run(argv: list[str] | None = None) -> None:
             pairs = jobs.reply_pairs_stream(stream, zones)
             query = jobs.with_trigger(sinks.console(pairs, "append"), f"{ckpt}/checkpoint",
                                       once=args.drain).start()
-    else:
-        from postwave.plans import feed_jobs
-        table = (feed_jobs.publish_json_feed if args.job == "publish-json"
-                 else feed_jobs.publish_delimited_feed)(spark, args.tables)
-        sinks.publish_batch(table, args.out_topic or (POST_TOPIC if args.job == "publish-json" else RECORD_TOPIC),
-                            brokers=args.brokers, folder=args.folder,
-                            batch_size=args.batch_size, linger_ms=args.linger_ms)
-        return
-    query.awaitTermination()
+    return query
 
 
 if __name__ == "__main__":

@@ -63,9 +63,12 @@ def behind_watermark(rows: DataFrame, order: list[str], time_column: str = "even
     """
     spark = rows.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     carry_cols = [c for c in rows.columns if c != time_column]
-    ordered = (rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    # Without an explicit width, adaptive execution sizes the ranges from the data
+    # (merging neighbouring ranges keeps the order intact).
+    ranged = (rows.repartitionByRange(partitions, *order) if partitions
+              else rows.repartitionByRange(*order))
+    ordered = (ranged.sortWithinPartitions(*order)
                .select(*carry_cols, F.unix_seconds(F.col(time_column)).alias("_sec"),
                        F.spark_partition_id().alias("_part")))
     out_schema = StructType(ordered.schema.fields + [StructField("_prev", LongType(), True)])
@@ -77,7 +80,7 @@ def behind_watermark(rows: DataFrame, order: list[str], time_column: str = "even
     per_range = within.groupBy("_part").agg(F.max("_sec").alias("_range_max"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_range.select("_part", F.max("_range_max").over(before).alias("_carry"))
-    # One row per range partition: bounded by ``n``, so broadcasting it is safe.
+    # One row per range partition, so its size is bounded by the shuffle width.
     joined = within.join(F.broadcast(carry), "_part", "left")
 
     mark = F.greatest(F.col("_prev"), F.col("_carry")) - F.lit(delay_seconds)

@@ -14,13 +14,20 @@ from postwave.config import POST_TOPIC
 from postwave.session import run_folder
 from postwave.sources.tables import POST_MESSAGES, read_table
 from postwave.streaming.jobs import (await_finished, language_window_counts,
-                                     posts_once_per_id, stop_after_batches, with_trigger)
+                                     posts_once_per_id, state_width, stop_after_batches,
+                                     with_trigger)
 from postwave.streaming.sinks import index_writer, read_index, result_table_writer
 from postwave.streaming.sources import TopicSource, topic_stream
 
 WINDOW_KEY = ["window_start", "lang"]
 
 
+def _start(spark: SparkSession, writer):
+    """Start a replay with state partitions sized to the cluster's cores."""
+    with state_width(spark):
+        return writer.start()
+
+
 def _replay(tables_dir: str, files_per_trigger: int | None = None, folder: str | None = None,
             glob: str | None = f"{POST_MESSAGES}.parquet") -> TopicSource:
     return TopicSource(topics=[POST_TOPIC], folder=folder or tables_dir, file_glob=glob,
@@ -32,7 +39,7 @@ def language_windows_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "language_windows_stream")
     counts = language_window_counts(topic_stream(spark, _replay(tables_dir)), evict=False)
     writer = counts.writeStream.outputMode("complete").foreachBatch(result_table_writer(f"{run}/result"))
-    await_finished(with_trigger(writer, f"{run}/checkpoint", once=True).start())
+    await_finished(_start(spark, with_trigger(writer, f"{run}/checkpoint", once=True)))
     return spark.read.parquet(f"{run}/result")
 
 
@@ -43,7 +50,7 @@ def language_windows_append_stream(spark: SparkSession, tables_dir: str) -> Data
     counts = language_window_counts(topic_stream(spark, _replay(tables_dir)))
     writer = (counts.writeStream.outputMode("append").format("parquet")
               .option("path", f"{run}/result"))
-    await_finished(with_trigger(writer, f"{run}/checkpoint", once=True).start())
+    await_finished(_start(spark, with_trigger(writer, f"{run}/checkpoint", once=True)))
     return spark.read.parquet(f"{run}/result")
 
 
@@ -54,7 +61,7 @@ def language_windows_update_stream(spark: SparkSession, tables_dir: str) -> Data
     counts = language_window_counts(topic_stream(spark, _replay(tables_dir)))
     writer = counts.writeStream.outputMode("update").foreachBatch(
         index_writer(f"{run}/result", WINDOW_KEY))
-    await_finished(with_trigger(writer, f"{run}/checkpoint", once=True).start())
+    await_finished(_start(spark, with_trigger(writer, f"{run}/checkpoint", once=True)))
     return read_index(spark, f"{run}/result")
 
 
@@ -70,7 +77,7 @@ def language_windows_to_index(spark: SparkSession, tables_dir: str,
     counts = language_window_counts(topic_stream(spark, _replay(tables_dir)), evict=False)
     writer = counts.writeStream.outputMode("update").foreachBatch(
         index_writer(f"{run}/index", WINDOW_KEY, resource))
-    await_finished(with_trigger(writer, f"{run}/checkpoint", once=True).start())
+    await_finished(_start(spark, with_trigger(writer, f"{run}/checkpoint", once=True)))
     return read_index(spark, f"{run}/index")
 
 
@@ -110,7 +117,7 @@ def language_windows_resume(spark: SparkSession, tables_dir: str, parts: int = 4
         counts = language_window_counts(topic_stream(spark, source), evict=False)
         writer = counts.writeStream.outputMode("complete").foreachBatch(
             result_table_writer(f"{run}/result"))
-        return with_trigger(writer, f"{run}/checkpoint", once=once, interval="0 seconds").start()
+        return _start(spark, with_trigger(writer, f"{run}/checkpoint", once=once, interval="0 seconds"))
 
     stop_after_batches(start(once=False), stop_after)
     await_finished(start(once=True))
@@ -123,7 +130,7 @@ def dedup_posts_within_watermark(spark: SparkSession, tables_dir: str) -> DataFr
     posts = posts_once_per_id(topic_stream(spark, _replay(tables_dir)))
     writer = (posts.writeStream.outputMode("append").format("parquet")
               .option("path", f"{run}/result"))
-    await_finished(with_trigger(writer, f"{run}/checkpoint", once=True).start())
+    await_finished(_start(spark, with_trigger(writer, f"{run}/checkpoint", once=True)))
     return spark.read.parquet(f"{run}/result")
 
 
@@ -142,7 +149,7 @@ def tracked_feed_language_windows(spark: SparkSession, tables_dir: str) -> DataF
     source = TopicSource(topics=[POST_TOPIC], folder=f"{run}/topic")
     counts = language_window_counts(topic_stream(spark, source), evict=False)
     writer = counts.writeStream.outputMode("complete").foreachBatch(result_table_writer(f"{run}/result"))
-    await_finished(with_trigger(writer, f"{run}/checkpoint", once=True).start())
+    await_finished(_start(spark, with_trigger(writer, f"{run}/checkpoint", once=True)))
     return spark.read.parquet(f"{run}/result")
 
 
@@ -156,7 +163,7 @@ def ingest_metrics_by_minute_stream(spark: SparkSession, tables_dir: str) -> Dat
     run = run_folder(spark, "ingest_metrics_by_minute")
     metrics = intake_by_minute_stream(topic_stream(spark, _replay(tables_dir)))
     writer = metrics.writeStream.outputMode("complete").foreachBatch(result_table_writer(f"{run}/result"))
-    await_finished(with_trigger(writer, f"{run}/checkpoint", once=True).start())
+    await_finished(_start(spark, with_trigger(writer, f"{run}/checkpoint", once=True)))
     return spark.read.parquet(f"{run}/result")
 
 
@@ -180,5 +187,5 @@ def ai_mentions_stream(spark: SparkSession, tables_dir: str, readers: int = 4,
         batch.limit(preview_rows).show(truncate=80)
 
     writer = mentions.writeStream.outputMode("append").foreachBatch(keep_and_preview)
-    await_finished(with_trigger(writer, f"{run}/checkpoint", once=True).start())
+    await_finished(_start(spark, with_trigger(writer, f"{run}/checkpoint", once=True)))
     return spark.read.parquet(f"{run}/result").select(*RECORD_KEY, "value")

@@ -7,6 +7,7 @@ is bounded by watermarks wherever the output mode allows it.
 from __future__ import annotations
 
 import time
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,6 +80,24 @@ def raw_mentions(records: DataFrame, phrase: str) -> DataFrame:
     return filter_contains(texts, "value", phrase)
 
 
+@contextmanager
+def state_width(spark, partitions: int | None = None):
+    """Start streaming queries inside this block with ``partitions`` state partitions.
+
+    A stateful query keeps the shuffle width it started with for the life of its
+    checkpoint. The default is the cluster's core count, which fits window and
+    deduplication state better than a batch-oriented shuffle setting. The session's own
+    setting is restored on leaving the block; running queries keep their width.
+    """
+    width = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(width))
+    try:
+        yield width
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def with_trigger(writer: DataStreamWriter, checkpoint: str, once: bool = False,
                  interval: str | None = None) -> DataStreamWriter:
     """Attach the checkpoint folder and a trigger: drain what is there, or run every ``interval``."""
