@@ -24,6 +24,7 @@ def _source(args, topic):
 
 
 def run(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job until it ends (or until stopped)."""
     parser = argparse.ArgumentParser(prog="postwave")
     parser.add_argument("job", choices=["language-windows", "ai-mentions", "print-messages",
                                         "batch-views", "index-records", "windows-to-index",

@@ -13,6 +13,7 @@ SQL_FOLDER = Path(__file__).parent / "sql"
 
 
 def sql_text(name: str) -> str:
+    """The reference SQL of one job, by job name."""
     return (SQL_FOLDER / f"{name}.sql").read_text()
 
 

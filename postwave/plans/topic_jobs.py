@@ -94,6 +94,7 @@ def raw_mentions(spark: SparkSession, tables_dir: str, phrase: str,
 
 
 def big_data_raw_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose raw payload text contains 'big data', before any decoding."""
     return raw_mentions(spark, tables_dir, "big data")
 
 
@@ -111,12 +112,14 @@ def decode_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's post id and event time (epoch milliseconds truncated to seconds)."""
     df = _decoded(spark, tables_dir, ["id", "timestamp_ms"])
     return distinct_records(df.select(*RECORD_KEY, F.col("post.id").alias("id"),
                                       post_event_time().alias("event_time")))
 
 
 def parse_created_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record's created_at text and the instant it names (offset dates only)."""
     from postwave.functions.times import parse_offset_date
     df = _distinct_fields(spark, tables_dir, {"created_at": "created_at"})
     return df.select(*RECORD_KEY, "created_at",
@@ -148,31 +151,37 @@ def english_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def big_data_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decoded text of every post containing 'big data' (case-sensitive)."""
     df = _distinct_fields(spark, tables_dir, {"text": "text"})
     return select_field(filter_contains(df, "text", "big data"), "text")
 
 
 def count_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per author language, null its own group."""
     df = _distinct_fields(spark, tables_dir, {"lang": "user.lang"})
     return count_by(df, "lang")
 
 
 def count_by_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per exact author follower count, null its own group."""
     df = _distinct_fields(spark, tables_dir, {"followers_count": "user.followers_count"})
     return count_by(df, "followers_count")
 
 
 def count_by_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per author id: the heavy posters that skew every per-key job."""
     df = _distinct_fields(spark, tables_dir, {"user_id": "user.id"})
     return count_by(df, "user_id")
 
 
 def count_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per posting client (the source field as written, HTML included)."""
     df = _distinct_fields(spark, tables_dir, {"source": "source"})
     return count_by(df, "source")
 
 
 def followers_over_100(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The follower count of every post whose author has more than 100 followers."""
     df = _distinct_fields(spark, tables_dir, {"followers_count": "user.followers_count"})
     return select_field(filter_greater_than(df, "followers_count", 100), "followers_count")
 
@@ -208,11 +217,13 @@ def _first_deliveries(spark, tables_dir, extra: dict[str, str]) -> DataFrame:
 
 
 def dedup_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per post id: its first delivery by (timestamp, partition, offset)."""
     firsts = _first_deliveries(spark, tables_dir, {})
     return firsts.select("id", "topic", "partition", "offset", "event_time")
 
 
 def dedup_language_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language windows counted over the first delivery of each post id only."""
     firsts = _first_deliveries(spark, tables_dir, {"lang": "user.lang"})
     return sliding_count(firsts, "event_time", ["lang"])
 
@@ -230,10 +241,14 @@ def late_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- monitoring
 
 def ingest_metrics_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per arrival minute: messages, posts, rejects, posts without event time and the
+    newest event time, for monitoring the intake."""
     return intake_by_minute(post_records(spark, tables_dir))
 
 
 def topic_partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: distinct records, offset range and arrival-time range,
+    to check a restart for gaps and repeats."""
     return partition_progress(read_table(spark, tables_dir, POST_MESSAGES))
 
 
@@ -290,11 +305,13 @@ def track_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tracked_posts_per_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per tracked keyword, a record counting once for each keyword it carries."""
     posts = _distinct_fields(spark, tables_dir, {"text": "text"})
     return posts_per_keyword(posts, _keywords(spark, tables_dir), RECORD_KEY)
 
 
 def keyword_language_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language windows over the records that carry a tracked hashtag."""
     df = _decoded(spark, tables_dir, ["text", "user.lang", "timestamp_ms"])
     posts = distinct_records(df.select(*RECORD_KEY, F.col("post.text").alias("text"),
                                        F.col("post.user.lang").alias("lang"),

@@ -19,10 +19,12 @@ ZONE_OFFSETS = "zone_offsets"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of the parquet table ``name`` inside ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table of the folder, as a bounded DataFrame."""
     return spark.read.parquet(table_path(tables_dir, name))
 
 
