@@ -112,3 +112,27 @@ def test_reject_reasons_for_odd_payloads(spark):
     df = spark.createDataFrame([(i, v) for i, (v, _) in enumerate(cases)], "i int, v string")
     got = [r["reason"] for r in with_reject_reason(df, "v").orderBy("i").collect()]
     assert got == [reason for _, reason in cases]
+
+
+def test_jobs_writing_accepted_and_rejected_outputs_cover_their_input(spark, tmp_path):
+    scale = folder("odd")
+    feed_jobs.write_kept_posts(spark, scale, str(tmp_path / "feed"))
+    posts = spark.read.parquet(str(tmp_path / "feed" / "posts"))
+    rejects = spark.read.parquet(str(tmp_path / "feed" / "rejects"))
+    lines = spark.read.parquet(os.path.join(scale, "feed_lines.parquet")).count()
+    assert posts.count() + rejects.count() == lines
+    assert posts.count() == feed_jobs.keep_posts(spark, scale).count()
+
+    record_jobs.write_decoded_records(spark, scale, str(tmp_path / "records"))
+    documents = spark.read.parquet(str(tmp_path / "records" / "documents"))
+    record_rejects = spark.read.parquet(str(tmp_path / "records" / "rejects"))
+    assert "userCreatedAt" in documents.schema["user"].dataType.fieldNames()
+    assert documents.count() == record_jobs.decode_delimited(spark, scale).count()
+    assert record_rejects.count() == record_jobs.delimited_record_rejects(spark, scale).count()
+
+    topic_jobs.write_clean_and_quarantined(spark, scale, str(tmp_path / "topic"))
+    clean = spark.read.parquet(str(tmp_path / "topic" / "clean_topic"))
+    quarantine = spark.read.parquet(str(tmp_path / "topic" / "quarantine"))
+    assert clean.count() == topic_jobs.republish_clean_posts(spark, scale).count()
+    assert quarantine.count() == topic_jobs.quarantine_undecodable(spark, scale).count()
+    assert clean.where("key IS NOT NULL").count() == 0
