@@ -186,9 +186,10 @@ def reply_pairs_stream(records: DataFrame, zones: DataFrame,
     """Replies paired with their originals, both sides read from the record stream.
 
     Without ``max_delay`` the join keeps every record in state (exact for any delay),
-    and repeated deliveries of a record are dropped first. With it, both sides carry a
-    watermark on their creation time and a reply must come within ``max_delay`` of the
-    original, which bounds the join state.
+    and repeated deliveries of a record are dropped first. With it, the records carry a
+    watermark on their creation time, a reply must come within ``max_delay`` of the
+    original, and both the copy removal and the join forget records once the watermark
+    has passed them.
     """
     from postwave.operators.joins import reply_pairs
     from postwave.operators.records import parse_records, valid_records
@@ -197,9 +198,13 @@ def reply_pairs_stream(records: DataFrame, zones: DataFrame,
         valid = valid_records(parse_records(distinct_deliveries(records), zones,
                                             [*RECORD_KEY, "timestamp"]))
         return reply_pairs(valid, valid)
-    valid = valid_records(parse_records(records, zones, [*RECORD_KEY, "timestamp"]))
-    left = valid.withWatermark("createdAt", max_delay).alias("r")
-    right = valid.withWatermark("createdAt", max_delay).alias("o")
+    # One watermark, on the creation time, bounds both the copy removal (copies share
+    # it) and the join state.
+    valid = (valid_records(parse_records(records, zones, [*RECORD_KEY, "timestamp"]))
+             .withWatermark("createdAt", max_delay)
+             .dropDuplicates([*RECORD_KEY, "createdAt"]))
+    left = valid.alias("r")
+    right = valid.alias("o")
     joined = left.join(right, F.expr(
         f"r.inReplyToStatusId = o.tweetId AND r.inReplyToStatusId <> -1 "
         f"AND r.createdAt BETWEEN o.createdAt - INTERVAL {max_delay} AND o.createdAt + INTERVAL {max_delay}"))

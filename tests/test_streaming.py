@@ -123,3 +123,24 @@ def test_trigger_progress_reports_observed_intake(spark):
     progress = [p for p in trigger_progress(query) if p["input_rows"]]
     topic_rows = spark.read.parquet(f"{tables('sf0.001')}/post_messages.parquet").where("topic = 'tweets'").count()
     assert sum(p["observed"]["intake"]["messages"] for p in progress) == topic_rows
+
+
+def test_bounded_reply_join_equals_the_batch_join_within_its_delay(spark):
+    from collections import Counter
+
+    from postwave.plans.record_jobs import reply_join
+    from postwave.sources.tables import read_table
+    from postwave.sources.zones import zone_lookup
+    from postwave.streaming.jobs import reply_pairs_stream
+    from tests.conftest import tables
+
+    folder = tables("sf0.01")
+    root = tempfile.mkdtemp(prefix="bounded-replies-", dir=spark.conf.get("spark.checkpoint.dir"))
+    source = TopicSource(topics=["tweets_text"], folder=folder, file_glob="record_messages.parquet")
+    pairs = reply_pairs_stream(topic_stream(spark, source),
+                               zone_lookup(read_table(spark, folder, "zone_offsets")), max_delay="1 day")
+    writer = pairs.writeStream.outputMode("append").format("parquet").option("path", f"{root}/out")
+    await_finished(with_trigger(writer, f"{root}/checkpoint", once=True).start(), 300)
+    streamed = Counter(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
+    batch = Counter(tuple(r) for r in reply_join(spark, folder).where("abs(delay_seconds) <= 86400").collect())
+    assert streamed == batch and sum(batch.values()) > 0
