@@ -44,6 +44,8 @@ def run(argv: list[str] | None = None) -> None:
     parser.add_argument("--out-topic")
     parser.add_argument("--index", default=None, help=f"search index resource, e.g. {INDEX_RESOURCE}")
     parser.add_argument("--drain", action="store_true", help="stop once the available input is processed")
+    parser.add_argument("--max-reply-delay",
+                        help="reply-join: bound the join state to replies within this delay, e.g. '2 days'")
     parser.add_argument("--state-partitions", type=int,
                         help="state partitions of a new streaming query (default: cluster cores)")
     args = parser.parse_args(argv)
@@ -104,7 +106,7 @@ def _start_stream(spark, args, ckpt):
             handle = jobs.index_records_batch(zones, f"{ckpt}/index", f"{ckpt}/rejects", args.index)
             query = jobs.each_batch(stream, handle, f"{ckpt}/checkpoint", once=args.drain)
         else:
-            pairs = jobs.reply_pairs_stream(stream, zones)
+            pairs = jobs.reply_pairs_stream(stream, zones, args.max_reply_delay)
             query = jobs.with_trigger(sinks.console(pairs, "append"), f"{ckpt}/checkpoint",
                                       once=args.drain).start()
     return query
