@@ -16,15 +16,17 @@ def tables(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="postwave-tests-")
     session = (SparkSession.builder.master("local[4]")
                .appName("postwave-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.checkpoint.dir", checkpoints)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
+    # Use the session's shared checkpoint folder; make a scratch one only when none is set.
+    if not session.conf.get("spark.checkpoint.dir", None):
+        folder = tempfile.mkdtemp(prefix="postwave-tests-")
+        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()

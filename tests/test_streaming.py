@@ -50,7 +50,7 @@ def _window_rows(df):
 
 
 def _run(spark, mode):
-    root = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir"))
+    root = tempfile.mkdtemp(prefix="stream-", dir=spark.conf.get("spark.checkpoint.dir", None))
     _publish_batches(spark, f"{root}/topic")
     source = TopicSource(folder=f"{root}/topic", files_per_trigger=1)
     counts = language_window_counts(topic_stream(spark, source), evict=(mode != "complete"))
@@ -100,7 +100,7 @@ def test_streamed_reply_pairs_equal_the_batch_join(spark):
     from tests.conftest import tables
 
     folder = tables("sf0.01")
-    root = tempfile.mkdtemp(prefix="replies-", dir=spark.conf.get("spark.checkpoint.dir"))
+    root = tempfile.mkdtemp(prefix="replies-", dir=spark.conf.get("spark.checkpoint.dir", None))
     source = TopicSource(topics=["tweets_text"], folder=folder, file_glob="record_messages.parquet")
     pairs = reply_pairs_stream(topic_stream(spark, source), zone_lookup(read_table(spark, folder, "zone_offsets")))
     writer = pairs.writeStream.outputMode("append").format("parquet").option("path", f"{root}/out")
@@ -114,7 +114,7 @@ def test_trigger_progress_reports_observed_intake(spark):
     from postwave.streaming.jobs import observe_intake, trigger_progress
     from tests.conftest import tables
 
-    root = tempfile.mkdtemp(prefix="observe-", dir=spark.conf.get("spark.checkpoint.dir"))
+    root = tempfile.mkdtemp(prefix="observe-", dir=spark.conf.get("spark.checkpoint.dir", None))
     source = TopicSource(topics=["tweets"], folder=tables("sf0.001"), file_glob="post_messages.parquet")
     stream = observe_intake(topic_stream(spark, source)).select("topic", "partition", "offset")
     writer = stream.writeStream.format("parquet").option("path", f"{root}/out")
@@ -135,7 +135,7 @@ def test_bounded_reply_join_equals_the_batch_join_within_its_delay(spark):
     from tests.conftest import tables
 
     folder = tables("sf0.01")
-    root = tempfile.mkdtemp(prefix="bounded-replies-", dir=spark.conf.get("spark.checkpoint.dir"))
+    root = tempfile.mkdtemp(prefix="bounded-replies-", dir=spark.conf.get("spark.checkpoint.dir", None))
     source = TopicSource(topics=["tweets_text"], folder=folder, file_glob="record_messages.parquet")
     pairs = reply_pairs_stream(topic_stream(spark, source),
                                zone_lookup(read_table(spark, folder, "zone_offsets")), max_delay="1 day")
