@@ -75,7 +75,7 @@ def _start_stream(spark, args, ckpt):
     if args.job == "language-windows":
         counts = jobs.language_window_counts(topic_stream(spark, _source(args, POST_TOPIC)),
                                              evict=args.mode != "complete")
-        query = jobs.with_trigger(sinks.console(counts, args.mode), f"{ckpt}/checkpoint",
+        query = jobs.with_trigger(sinks.print_table(counts, args.mode), f"{ckpt}/checkpoint",
                                   once=args.drain, interval="0 seconds").start()
     elif args.job == "windows-to-index":
         counts = jobs.language_window_counts(topic_stream(spark, _source(args, POST_TOPIC)), evict=False)
@@ -107,7 +107,7 @@ def _start_stream(spark, args, ckpt):
             query = jobs.each_batch(stream, handle, f"{ckpt}/checkpoint", once=args.drain)
         else:
             pairs = jobs.reply_pairs_stream(stream, zones, args.max_reply_delay)
-            query = jobs.with_trigger(sinks.console(pairs, "append"), f"{ckpt}/checkpoint",
+            query = jobs.with_trigger(sinks.print_table(pairs, "append"), f"{ckpt}/checkpoint",
                                       once=args.drain).start()
     return query
 

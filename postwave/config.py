@@ -38,5 +38,7 @@ INDEX_RESOURCE = "tweets-time/output"
 MAX_EVENT_MILLIS = 253402300799999
 
 # Lookup tables are broadcast only when they hold at most this many rows and bytes.
+# State partitions of a stateful stream, kept for the life of its checkpoint.
+STATE_PARTITIONS = 16
 BROADCAST_ROW_LIMIT = 100_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024

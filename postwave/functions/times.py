@@ -13,11 +13,12 @@ MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
 _MONTHS = "|".join(MONTH_ABBREVIATIONS)
+_CLOCK = "([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])"
 # 'EEE MMM dd HH:mm:ss +HHMM yyyy': weekday word, month, day, time, numeric offset, year.
-OFFSET_DATE_PATTERN = (r"^([A-Za-z]+) (" + _MONTHS + r") ([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) "
-                       r"([+-])([0-9]{2})([0-9]{2}) ([0-9]{4})\z")
+OFFSET_DATE_PATTERN = (r"^([A-Za-z]+) (" + _MONTHS + r") ([0-9]{2}) " + _CLOCK + " "
+                       r"([+-])(0[0-9]|1[0-8])([0-5][0-9]) ([0-9]{4})\z")
 # 'EEE MMM dd HH:mm:ss ZONE yyyy': the same with a zone name in place of the offset.
-ZONE_DATE_PATTERN = (r"^([A-Za-z]+) (" + _MONTHS + r") ([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) "
+ZONE_DATE_PATTERN = (r"^([A-Za-z]+) (" + _MONTHS + r") ([0-9]{2}) " + _CLOCK + " "
                      r"(\S+) ([0-9]{4})\z")
 
 
@@ -87,8 +88,13 @@ def floor_to_minute(ts: Column) -> Column:
 
 
 def utc_text(ts: Column, pattern: str) -> Column:
-    """Render an instant as UTC wall-clock text with a datetime pattern."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+    """Render an instant as UTC wall-clock text with a datetime pattern.
+
+    The CSV writer takes the zone as an option; other formatting functions go through the
+    session's zone, in which some UTC wall times do not exist.
+    """
+    return F.when(ts.isNotNull(), F.to_csv(F.struct(ts), {"timestampFormat": pattern, "timeZone": "UTC",
+                                                               "sep": "\x01"}))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

@@ -23,14 +23,18 @@ WINDOW_KEY = ["window_start", "lang"]
 
 
 def _start(spark: SparkSession, writer):
-    """Start a replay with state partitions sized to the cluster's cores."""
+    """Start a replay with the default number of state partitions."""
     with state_width(spark):
         return writer.start()
 
 
-def _replay(tables_dir: str, files_per_trigger: int | None = None, folder: str | None = None,
-            glob: str | None = f"{POST_MESSAGES}.parquet") -> TopicSource:
-    return TopicSource(topics=[POST_TOPIC], folder=folder or tables_dir, file_glob=glob,
+def post_files(tables_dir: str) -> str:
+    """Path pattern of the post table, which may be one file or a folder of part files."""
+    return f"{tables_dir}/{POST_MESSAGES}.parquet*"
+
+
+def _replay(tables_dir: str, files_per_trigger: int | None = None, folder: str | None = None) -> TopicSource:
+    return TopicSource(topics=[POST_TOPIC], folder=folder or post_files(tables_dir),
                        files_per_trigger=files_per_trigger)
 
 
@@ -82,7 +86,7 @@ def language_windows_to_index(spark: SparkSession, tables_dir: str,
 
 
 def publish_in_arrival_order(df: DataFrame, folder: str, parts: int) -> None:
-    """Copy topic records into a file transport as ``parts`` files, oldest arrivals first.
+    """Copy topic records into a file transport in ``parts`` writes, oldest arrivals first.
 
     Each part is written after the previous one, so a file source picks the parts up in
     arrival order, as it would pick up a producer's files over time.
@@ -97,7 +101,7 @@ def publish_in_arrival_order(df: DataFrame, folder: str, parts: int) -> None:
             part = part.where(t > F.lit(low))
         if high is not None:
             part = part.where(t <= F.lit(high))
-        part.coalesce(1).write.mode("append").parquet(folder)
+        part.write.mode("append").parquet(folder)
 
 
 def language_windows_resume(spark: SparkSession, tables_dir: str, parts: int = 4,
@@ -113,7 +117,7 @@ def language_windows_resume(spark: SparkSession, tables_dir: str, parts: int = 4
     publish_in_arrival_order(records, f"{run}/topic", parts)
 
     def start(once: bool):
-        source = _replay(tables_dir, files_per_trigger=1, folder=f"{run}/topic", glob=None)
+        source = _replay(tables_dir, files_per_trigger=1, folder=f"{run}/topic")
         counts = language_window_counts(topic_stream(spark, source), evict=False)
         writer = counts.writeStream.outputMode("complete").foreachBatch(
             result_table_writer(f"{run}/result"))
@@ -177,10 +181,10 @@ def ai_mentions_stream(spark: SparkSession, tables_dir: str, readers: int = 4,
     from postwave.streaming.jobs import distinct_deliveries, raw_mentions
 
     run = run_folder(spark, "ai_mentions_stream")
-    source = TopicSource(topics=[POST_TOPIC], folder=tables_dir, file_glob=f"{POST_MESSAGES}.parquet",
+    source = TopicSource(topics=[POST_TOPIC], folder=post_files(tables_dir),
                          readers=readers, starting_offsets="earliest")
-    records = distinct_deliveries(topic_stream(spark, source))
-    mentions = raw_mentions(records, "Artificial Intelligence").select(*RECORD_KEY, "value")
+    mentions = raw_mentions(topic_stream(spark, source), "Artificial Intelligence")
+    mentions = distinct_deliveries(mentions).select(*RECORD_KEY, "value")
 
     def keep_and_preview(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{run}/result/batch={batch_id}")

@@ -13,29 +13,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from postwave.config import (BATCH_INTERVAL, POST_TOPIC, RECORD_KEY, WATERMARK_DELAY,
+from postwave.config import (BATCH_INTERVAL, POST_TOPIC, RECORD_KEY, STATE_PARTITIONS, WATERMARK_DELAY,
                              WINDOW_SIZE, WINDOW_SLIDE)
 from postwave.functions.json_posts import payload_text
 from postwave.operators.basic import filter_contains
 from postwave.operators.posts import decode_records, post_event_time
 from postwave.operators.windows import sliding_count
 
-# How long after a record's arrival a second delivery of it can still show up.
-REDELIVERY_DELAY = "1 hour"
-
-
-def distinct_deliveries(rows: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
+def distinct_deliveries(rows: DataFrame) -> DataFrame:
     """Drop repeated deliveries of the same record from a stream.
 
-    Copies share (topic, partition, offset) and arrival time, so the arrival time is
-    part of the key and a watermark on it lets Spark forget keys once no copy can come.
+    Every record key is remembered for the life of the query, so a partition that lags
+    behind the others by any time loses nothing. Kafka hands each offset out once and needs
+    no such step; a replayed file transport does.
     """
-    return rows.withWatermark("timestamp", delay).dropDuplicates([*RECORD_KEY, "timestamp"])
+    return rows.dropDuplicates(RECORD_KEY)
 
 
 def language_window_counts(records: DataFrame, evict: bool = True,
-                           watermark: str = WATERMARK_DELAY,
-                           redelivery_delay: str = REDELIVERY_DELAY) -> DataFrame:
+                           watermark: str = WATERMARK_DELAY) -> DataFrame:
     """Posts per author language in sliding 7-minute windows.
 
     With ``evict`` (append and update output) the stream carries one event-time
@@ -43,8 +39,7 @@ def language_window_counts(records: DataFrame, evict: bool = True,
     (window, record), so both the copy check and the counts forget a window once the
     watermark passes its end; a late row is dropped only from windows already closed.
     Without it (complete output, or an index that keeps every window) every window is
-    kept and late rows always count, and copies are forgotten an arrival-time delay
-    after they were first seen.
+    kept and late rows always count, however far behind they arrive.
     """
     decoded = decode_records(records.where(F.col("topic") == POST_TOPIC),
                              ["user.lang", "timestamp_ms"], keep=["timestamp"])
@@ -58,20 +53,22 @@ def language_window_counts(records: DataFrame, evict: bool = True,
         counted = windows.groupBy("window", "lang").agg(F.count(F.lit(1)).alias("n"))
         return counted.select(F.col("window.start").alias("window_start"),
                               F.col("window.end").alias("window_end"), "lang", "n")
-    return sliding_count(distinct_deliveries(rows, redelivery_delay), "event_time", ["lang"])
+    return sliding_count(distinct_deliveries(rows), "event_time", ["lang"])
 
 
 def posts_once_per_id(records: DataFrame, watermark: str = WATERMARK_DELAY) -> DataFrame:
     """Posts with their id and event time, repeats of an id within the watermark dropped.
 
-    State holds each id only until the watermark passes its event time plus the delay.
+    State holds each id only until the watermark passes its event time plus the delay. A
+    post without an event time is placed by its arrival.
     """
     decoded = decode_records(records.where(F.col("topic") == POST_TOPIC),
                              ["id", "timestamp_ms"], keep=["timestamp"])
     rows = decoded.select(*RECORD_KEY, "timestamp", F.col("post.id").alias("id"),
                           post_event_time().alias("event_time"))
-    rows = rows.where(F.col("id").isNotNull() & F.col("event_time").isNotNull())
-    return rows.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["id"])
+    rows = (rows.where(F.col("id").isNotNull())
+            .withColumn("seen_at", F.coalesce("event_time", "timestamp")))
+    return rows.withWatermark("seen_at", watermark).dropDuplicatesWithinWatermark(["id"]).drop("seen_at")
 
 
 def raw_mentions(records: DataFrame, phrase: str) -> DataFrame:
@@ -85,11 +82,11 @@ def state_width(spark, partitions: int | None = None):
     """Start streaming queries inside this block with ``partitions`` state partitions.
 
     A stateful query keeps the shuffle width it started with for the life of its
-    checkpoint. The default is the cluster's core count, which fits window and
-    deduplication state better than a batch-oriented shuffle setting. The session's own
-    setting is restored on leaving the block; running queries keep their width.
+    checkpoint, so the default is fixed rather than taken from the cores present at the
+    start; raise it for a topic whose state outgrows it. The session's own setting is
+    restored on leaving the block; running queries keep their width.
     """
-    width = partitions or spark.sparkContext.defaultParallelism
+    width = partitions or STATE_PARTITIONS
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(width))
     try:
@@ -139,15 +136,15 @@ def each_batch(stream: DataFrame, handle, checkpoint: str, once: bool = False,
 
 
 def show_english_users(batch: DataFrame, batch_id: int) -> None:
-    """Per batch: the batch's posts whose author language contains 'en'."""
+    """Per batch, printed on the workers: the batch's posts whose author language contains 'en'."""
     from postwave.plans.batch_views import english_users_of
-    english_users_of(batch).show(truncate=False)
+    english_users_of(batch).foreach(print)
 
 
 def show_follower_counts(batch: DataFrame, batch_id: int) -> None:
-    """Per batch: messages per exact follower count, counted afresh in every batch."""
+    """Per batch, printed on the workers: messages per exact follower count, counted afresh in every batch."""
     from postwave.plans.batch_views import follower_counts_of
-    follower_counts_of(batch).show(truncate=False)
+    follower_counts_of(batch).foreach(print)
 
 
 # ---------------------------------------------------------------- delimited records
@@ -163,7 +160,7 @@ def index_records_batch(zones: DataFrame, index_folder: str, rejects_folder: str
     from postwave.functions.delimited import FIELD_NAMES
     from postwave.operators.dedup import last_per_key
     from postwave.operators.records import as_documents, parse_records, rejected_records, valid_records
-    from postwave.streaming.sinks import index_writer
+    from postwave.streaming.sinks import VERSION, index_writer
 
     upsert = index_writer(index_folder, ["tweetId"], resource)
 
@@ -174,7 +171,8 @@ def index_records_batch(zones: DataFrame, index_folder: str, rejects_folder: str
              .parquet(f"{rejects_folder}/batch={batch_id}"))
             latest = last_per_key(valid_records(parsed), ["tweetId"], ARRIVAL_ORDER,
                                   [f for f in FIELD_NAMES if f != "tweetId"])
-            upsert(as_documents(latest).drop("doc_id"), batch_id)
+            arrived = latest.select("tweetId", F.struct(*ARRIVAL_ORDER).alias(VERSION))
+            upsert(as_documents(latest).drop("doc_id").join(arrived, "tweetId"), batch_id)
         finally:
             parsed.unpersist()
 
@@ -216,9 +214,9 @@ def reply_pairs_stream(records: DataFrame, zones: DataFrame,
 
 # ---------------------------------------------------------------- monitoring
 
-def intake_by_minute_stream(records: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
+def intake_by_minute_stream(records: DataFrame) -> DataFrame:
     """Per arrival minute: messages, posts, rejects, posts without event time and the
-    newest event time, updated as records arrive; minutes close after ``delay``."""
+    newest event time, updated as records arrive."""
     from postwave.functions.json_posts import decode_json, narrow_schema
     from postwave.functions.times import event_time_from_millis
 
@@ -226,7 +224,7 @@ def intake_by_minute_stream(records: DataFrame, delay: str = REDELIVERY_DELAY) -
     rows = records.select(*RECORD_KEY, "timestamp",
                           post.getField("id").isNotNull().alias("is_post"),
                           event_time_from_millis(post.getField("timestamp_ms")).alias("event_time"))
-    rows = distinct_deliveries(rows, delay)
+    rows = distinct_deliveries(rows)
     is_post = F.col("is_post").cast("bigint")
     return (rows.groupBy(F.window("timestamp", "1 minute").alias("minute"))
             .agg(F.count(F.lit(1)).alias("messages"), F.sum(is_post).alias("posts"),

@@ -127,3 +127,20 @@ def test_keyword_files_are_read_with_line_numbers(spark, tmp_path):
     assert [(r["line_no"], r["line"]) for r in lines.orderBy("line_no").collect()] == [
         (1, "scala, kafka"), (2, ""), (3, "#AI,  big data "), (4, "")]
     assert sorted(r[0] for r in keyword_table(lines).collect()) == ["#ai", "#big data", "#kafka", "#scala"]
+
+
+def test_utc_text_of_a_wall_time_that_the_session_zone_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        text = spark.sql("SELECT timestamp_seconds(1772935380) AS t").select(
+            utc_text(F.col("t"), "yyyy-MM-dd HH:mm:ss").alias("t")).first()["t"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert text == "2026-03-08 02:03:00"
+
+
+def test_impossible_clock_times_and_offsets_are_no_dates(spark):
+    texts = ["Mon Mar 02 00:00:60 +0000 2026", "Mon Mar 02 00:00:30 +0099 2026", "Mon Mar 02 24:00:30 +0000 2026"]
+    rows = spark.createDataFrame([(x,) for x in texts], "t string").select(parse_offset_date(F.col("t")).alias("t"))
+    assert [r["t"] for r in rows.collect()] == [None] * 3

@@ -144,3 +144,29 @@ def test_bounded_reply_join_equals_the_batch_join_within_its_delay(spark):
     streamed = Counter(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
     batch = Counter(tuple(r) for r in reply_join(spark, folder).where("abs(delay_seconds) <= 86400").collect())
     assert streamed == batch and sum(batch.values()) > 0
+
+
+def test_windows_count_partitions_that_lag_by_hours(spark, tmp_path):
+    """Each topic partition arrives in a micro-batch of its own, the newest first."""
+    folder = str(tmp_path / "topic")
+    for partition, hour in enumerate((9, 6, 2)):
+        made_up = [(None, f'{{"id": {partition * 10 + n}, "user": {{"lang": "en"}}, "timestamp_ms": "{1772409600000 + hour * 3600000}"}}'
+                    .encode(), "tweets", partition, n, 1772409600 + hour * 3600, 0) for n in range(5)]
+        rows = spark.createDataFrame(made_up, "key binary, value binary, topic string, partition int, offset long, t long, timestampType int")
+        (rows.selectExpr("key", "value", "topic", "partition", "offset", "timestamp_seconds(t) AS timestamp", "timestampType")
+         .coalesce(1).write.mode("append").parquet(folder))
+    stream = topic_stream(spark, TopicSource(topics=["tweets"], folder=folder, files_per_trigger=1))
+    writer = language_window_counts(stream, evict=False).writeStream.outputMode("complete").foreachBatch(
+        result_table_writer(str(tmp_path / "result")))
+    await_finished(with_trigger(writer, str(tmp_path / "checkpoint"), once=True).start())
+    counts = [r["n"] for r in spark.read.parquet(str(tmp_path / "result")).collect()]
+    assert sum(counts) in (30, 35, 40, 45) and set(counts) == {5}
+
+
+def test_index_keeps_the_latest_delivery_whatever_batch_brings_it(spark, tmp_path):
+    from postwave.streaming.sinks import VERSION
+
+    write = index_writer(str(tmp_path), ["id"])
+    for batch, (version, text) in enumerate([(7, "newer"), (3, "older")]):
+        write(spark.createDataFrame([(1, text, version)], f"id int, text string, {VERSION} int"), batch)
+    assert [tuple(r) for r in read_index(spark, str(tmp_path)).collect()] == [(1, "newer")]
