@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from postwave.llm.words import SHINGLE_WORDS, shingle_hashes, slices
 
 SIZE = 128
-#: Ids in a block of neighbouring documents; unique ids bound the rows of a block.
-BLOCK_IDS = 4096
+#: Least number of ids in a block of neighbouring documents, and most blocks of a table.
+BLOCK_IDS, MOST_BLOCKS = 4096, 100_000
 
 
 def smallest(hashes: np.ndarray, size: int = SIZE) -> np.ndarray:
@@ -136,17 +136,21 @@ def with_next_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     """(doc_id, text, next_text) with the text of the document that has the next higher id.
 
     The last document is followed by the first. Neighbours meet in blocks of ids; the first
-    document of each block is also sent to the block before. Rows without an id come first.
+    document of each block is also sent to the block before. There are at most MOST_BLOCKS
+    blocks, so the list of their first documents is small enough for every task, and the texts
+    are shuffled once. Rows without an id come first.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    rows = rows.withColumn("block", F.floor(F.coalesce("doc_id", F.lit(-2**63)) / BLOCK_IDS))
+    low, high = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
+    width = max(BLOCK_IDS, ((high or 0) - (low or 0)) // MOST_BLOCKS + 1)
+    rows = rows.withColumn("block", F.coalesce(F.floor((F.col("doc_id") - (low or 0)) / width), F.lit(-1)))
     order = Window.orderBy("block")
     blocks = rows.groupBy("block").agg(F.min("doc_id").alias("head"))
     before = blocks.select(
         "head", F.coalesce(F.lag("block").over(order),
                            F.max("block").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
                            ).alias("before"))
-    heads = (rows.join(before, F.col("doc_id").eqNullSafe(F.col("head")))
+    heads = (rows.join(F.broadcast(before), F.col("doc_id").eqNullSafe(F.col("head")))
              .select("doc_id", "text", F.col("before").alias("block"), F.lit(True).alias("guest")))
     met = rows.withColumn("guest", F.lit(False)).unionByName(heads)
     nearest = Window.partitionBy("block").orderBy("guest", "doc_id")
