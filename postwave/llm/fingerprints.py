@@ -12,6 +12,7 @@ and another are not (0.0).
 
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -63,16 +64,19 @@ def _hashes(value: bytes | None) -> np.ndarray:
     return np.frombuffer(value or b"", "<u8")
 
 
+def _sketches(texts: pa.Array, size: int, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
+    for part in slices(texts):
+        hashes, stops = shingle_hashes(part, width)
+        for own in np.split(hashes, stops[:-1]):
+            yield smallest(own, size).astype("<u8")
+
+
 def fingerprint(text: Column | str, size: int = SIZE, width: int = SHINGLE_WORDS) -> Column:
     """Fingerprint of a text column as binary: little-endian 64-bit hashes, ascending."""
 
     @F.arrow_udf("binary")
     def sketch(texts: pa.Array) -> pa.Array:
-        found = []
-        for part in slices(texts):
-            hashes, stops = shingle_hashes(part, width)
-            found += [smallest(x, size).astype("<u8").tobytes() for x in np.split(hashes, stops[:-1])]
-        return pa.array(found, pa.binary())
+        return pa.array([x.tobytes() for x in _sketches(texts, size, width)], pa.binary())
 
     return sketch(text)
 
@@ -165,6 +169,19 @@ def edit_sensitivity(docs: DataFrame, size: int = SIZE) -> DataFrame:
     document's, by ascending id. Fingerprints are returned in base64. Null texts count as
     empty; columns other than doc_id and text are not looked at; an empty table gives no rows.
     """
+    # One function for all columns, so that a task holds its texts in one Python process.
+    @F.arrow_udf("fingerprint string, edited_fingerprint string, near_edited double, near_next double, "
+                 "distinct_shingles double")
+    def compare(texts: pa.Array, edited: pa.Array, following: pa.Array) -> pa.Array:
+        found = [(base64.b64encode(own).decode(), base64.b64encode(other).decode(), float(resemblance(own, other, size)),
+                  float(resemblance(own, after, size)), distinct_shingles(own, size))
+                 for own, other, after in zip(*(_sketches(x, size) for x in (texts, edited, following)), strict=True)]
+        kinds = {"fingerprint": pa.string(), "edited_fingerprint": pa.string(), "near_edited": pa.float64(),
+                 "near_next": pa.float64(), "distinct_shingles": pa.float64()}
+        columns = zip(*found, strict=True) if found else [[]] * len(kinds)
+        return pa.StructArray.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds.values(), strict=True)],
+                                          names=list(kinds))
+
     half = F.floor(F.col("n_chars") / 2).cast("int")
     rows = (with_next_text(docs)
             .select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
@@ -173,10 +190,5 @@ def edit_sensitivity(docs: DataFrame, size: int = SIZE) -> DataFrame:
             .withColumn("edited", F.concat(F.col("text").substr(F.lit(1), (F.col("n_chars") - half).cast("int")),
                                            F.col("next_text").substr(F.lit(1), half)))
             .select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                    fingerprint("text", size).alias("own"), fingerprint("edited", size).alias("other"),
-                    fingerprint("next_text", size).alias("following")))
-    in_one_line = lambda name: F.translate(F.base64(name), "\r\n", "")
-    return rows.select(
-        "doc_id", "n_chars", "edited_sha256", in_one_line("own").alias("fingerprint"),
-        in_one_line("other").alias("edited_fingerprint"), likeness("own", "other", size).alias("near_edited"),
-        likeness("own", "following", size).alias("near_next"), shingle_count("own", size).alias("distinct_shingles"))
+                    compare("text", "edited", "next_text").alias("found")))
+    return rows.select("doc_id", "n_chars", "edited_sha256", "found.*")
