@@ -46,9 +46,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, lineage cuts and job outputs live below it, so that a lost
-    executor or a restarted driver finds them again. The folder must be set on the
-    session (a distributed file system on a cluster); the library never falls back to a
-    machine-local temporary folder.
+    executor or a restarted driver finds them again. On a cluster the folder must be set on
+    the session and name a distributed file system. A single-machine session without one
+    gets a new folder on its own disk. ``DataFrame.checkpoint`` uses the same folder.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if not root:
@@ -57,11 +57,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         # A single-machine session: its local disk is the whole cluster's storage.
         import tempfile
         root = tempfile.mkdtemp(prefix="postwave-")
-        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set; point it at a shared folder "
             "before running jobs that checkpoint or write results")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
