@@ -17,12 +17,13 @@ from postwave.llm.near_duplicates import near_duplicates
 from postwave.llm.token_store import read_token_store, write_token_store
 from postwave.llm.toxicity import judge_toxicity
 from postwave.llm.warc import read_archives, write_archives
-from postwave.session import run_folder
+from postwave.session import checkpoint_root, run_folder
 
 TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    checkpoint_root(spark)  # Operators checkpoint, which needs the folder to be set.
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
