@@ -8,6 +8,8 @@ as a whole, and for texts without repeated shingles it is the plain Jaccard inde
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -17,10 +19,10 @@ from postwave.llm.words import mix, shingle_hashes, slices
 
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
-#: Texts in a bucket of which all pairs may be compared.
+#: Texts in a bucket of which all pairs are compared without a look at their rarest shingles.
 SMALL_BUCKET = 16
-#: Most turns of comparisons, each with another leader in every larger bucket.
-TURNS = 3
+#: Shingles are counted in a table of 2 ** COUNT_BITS sums, whatever their number.
+COUNT_BITS = 18
 
 
 def weighted_shingles(hashes: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,27 +134,86 @@ def components(edges: DataFrame) -> DataFrame:
             return labels
 
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) to compare, from members (band, key, id, label) of band buckets.
+def shingle_counts(shingles: DataFrame) -> np.ndarray:
+    """In how many texts shingles occur, in a table of 2 ** COUNT_BITS sums by their upper bits."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for value in batch.column("shingles"):
+                np.add.at(sums, _slot(np.unique(np.frombuffer(value.as_buffer(), np.uint64))), 1)
+        used = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[used])], ["slot", "texts"])
+
+    sums = np.zeros(1 << COUNT_BITS, np.int64)
+    found = (shingles.select("shingles").mapInArrow(count, "slot long, texts long")
+             .groupBy("slot").agg(F.sum("texts").alias("texts")).toPandas())
+    sums[found["slot"].to_numpy(np.int64)] = found["texts"]
+    return sums
+
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
 
-    Everyone in a bucket is compared with one leader, another one in each turn, unless both
-    have the same label. From the second turn on, small buckets compare all pairs with
-    different labels.
+def rarest_shingles(shingles: np.ndarray, counts: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest shingles of a text and, for each, the weight of still rarer ones by that of all others.
+
+    If a shingle is the rarest that two texts share, these odds a and b belong to parts that
+    only one text has, and probability Jaccard is at most 1 / (1 + a + b). Shingles with
+    which it cannot reach ``least`` are left out.
     """
-    bucket = ["band", "key"]
-    order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-    heads = members.groupBy(bucket).agg(
-        F.min_by(F.struct("id", "label"), order).alias("head"), F.count("*").alias("size"),
-        (F.min("label") != F.max("label")).alias("mixed")).where("mixed")
-    small = F.col("size") <= (SMALL_BUCKET if turn else 0)
-    led = (members.join(heads.where(~small), bucket).where("label <> head.label")
-           .select(F.least("id", "head.id").alias("a"), F.greatest("id", "head.id").alias("b")))
-    if not turn:
-        return led.distinct()
-    few = members.join(heads.where(small).select(bucket), bucket)
-    other = few.select(*bucket, F.col("id").alias("b"), F.col("label").alias("other"))
-    return led.unionByName(few.join(other, bucket).where("id < b AND label <> other")
-                           .select(F.col("id").alias("a"), "b")).distinct()
+    distinct, weight = np.unique(shingles, return_counts=True)
+    order = np.lexsort((distinct, counts[_slot(distinct)]))
+    rarer = np.cumsum(weight[order]) - weight[order]
+    odds = rarer / (len(shingles) - rarer)
+    enough = np.searchsorted(odds, _most_odds(least), "right")
+    return distinct[order][:enough], odds[:enough]
+
+
+def _most_odds(least: float) -> float:
+    return 1 / least - 1 + 1e-9
+
+
+def _rare_members(shingles: DataFrame, labels: DataFrame, least: float) -> DataFrame:
+    """Members (band, key, odds, id, label) of buckets of texts that share one of their rarest shingles."""
+    counts = shingles.sparkSession.sparkContext.broadcast(shingle_counts(shingles))
+
+    @F.arrow_udf("array<struct<key:long,odds:double>>")
+    def rarest(values: pa.Array) -> pa.Array:
+        found = [rarest_shingles(np.frombuffer(x.as_buffer(), np.uint64), counts.value, least) for x in values]
+        keys = np.concatenate([np.empty(0, np.uint64), *(x for x, _ in found)]).view(np.int64)
+        rows = pa.StructArray.from_arrays([pa.array(keys), pa.array(np.concatenate([np.empty(0), *(x for _, x in found)]))],
+                                          ["key", "odds"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(x) for x, _ in found)]), pa.int32()), rows)
+
+    keys = shingles.select(F.col("doc_id").alias("id"), F.inline(rarest("shingles"))).checkpoint()
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
+    return keys.join(shared, "key").join(labels, "id").select(F.lit(0).alias("band"), "key", "odds", "id", "label").checkpoint()
+
+
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """(band, key, head, size) of the buckets whose members differ in label."""
+    return (members.groupBy("band", "key")
+            .agg(F.min_by(F.struct("id", "label", "odds"), "id").alias("head"), F.count("*").alias("size"),
+                 (F.min("label") != F.max("label")).alias("mixed")).where("mixed").drop("mixed"))
+
+
+def _led(members: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of each member with the first one of its bucket, unless their labels agree."""
+    return (members.join(_mixed_buckets(members), ["band", "key"])
+            .where((F.col("label") != F.col("head.label")) & (F.col("odds") + F.col("head.odds") <= _most_odds(least)))
+            .select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct())
+
+
+def _paired(members: DataFrame, buckets: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of members within the given buckets that differ in label and can be similar."""
+    few = members.join(buckets.select("band", "key"), ["band", "key"])
+    other = few.select("band", "key", F.col("id").alias("b"), F.col("label").alias("other"), F.col("odds").alias("more"))
+    return (few.join(other, ["band", "key"])
+            .where((F.col("id") < F.col("b")) & (F.col("label") != F.col("other"))
+                   & (F.col("odds") + F.col("more") <= _most_odds(least)))
+            .select(F.col("id").alias("a"), "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, least: float = SIMILARITY, doc_id: str = "doc_id",
@@ -161,10 +222,10 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, doc_id: str = "d
 
     Documents are in one group if a chain of similar pairs links them. Equal texts are
     collapsed first, so copies cost nothing later. Texts that share a band of their signatures
-    are compared exactly. In a bucket of a few texts all pairs are compared; in a larger one
-    everyone is compared with one leader per turn, and another turn follows while links are
-    found, up to TURNS. A text thus has a bounded number of comparisons, however many share
-    its bands. In such a bucket a text can stay apart if no leader is similar to it.
+    are compared exactly: first everyone with one leader per bucket, which joins most groups,
+    then all pairs that are still apart. In buckets of more than SMALL_BUCKET texts, which
+    share a frequent passage as a rule, only pairs that also share one of their rarest
+    shingles are compared; no similar pair lacks one.
 
     keep is true for the document that names its group. Null and blank texts are alone in
     their groups. Rows without an id are not compared and are kept unless they copy another
@@ -179,27 +240,34 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, doc_id: str = "d
     texts = texts.checkpoint()
     banded = texts.select("id", F.posexplode("keys").alias("band", "key")).where("id IS NOT NULL")
     shared = banded.groupBy("band", "key").count().where("count > 1").drop("count")
-    members = banded.join(shared, ["band", "key"]).withColumn("label", F.col("id")).checkpoint()
+    members = (banded.join(shared, ["band", "key"])
+               .select("band", "key", F.lit(0.0).alias("odds"), "id", F.col("id").alias("label")).checkpoint())
     asked = members.select(F.col("id").alias("doc_id")).distinct()
     shingles = (rows.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                 .select("doc_id", sorted_shingles("text").alias("shingles")).checkpoint())
-    labels, turn = asked.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("label")), 0
-    while turn < TURNS:
-        found = (_candidates(members, turn)
-                 .join(shingles.toDF("a", "left"), "a").join(shingles.toDF("b", "right"), "b")
+
+    def merge(pairs: DataFrame, labels: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+        """Join the groups that similar pairs link, in (id, label) and other tables with labels."""
+        found = (pairs.join(shingles.toDF("a", "left"), "a").join(shingles.toDF("b", "right"), "b")
                  .where(_similar("left", "right", least)).select("a", "b").checkpoint())
-        if turn and found.isEmpty():
-            break
         named = labels.toDF("a", "x")
-        merged = components(found.join(named, "a").join(named.toDF("b", "y"), "b")
-                            .select(F.col("x").alias("a"), F.col("y").alias("b")))
-        renamed = merged.toDF("label", "new")
-
-        def relabel(table: DataFrame) -> DataFrame:
-            return (table.join(renamed, "label", "left")
-                    .withColumn("label", F.coalesce("new", "label")).select(table.columns).checkpoint())
-
-        labels, members, turn = relabel(labels), relabel(members), turn + 1
+        renamed = components(found.join(named, "a").join(named.toDF("b", "y"), "b")
+                             .select(F.col("x").alias("a"), F.col("y").alias("b"))).toDF("label", "new")
+        return [table.join(renamed, "label", "left").withColumn("label", F.coalesce("new", "label"))
+                .select(table.columns).checkpoint() for table in (labels, *tables)]
+
+    labels = asked.select(F.col("doc_id").alias("id"), F.col("doc_id").alias("label"))
+    labels, members = merge(_led(members, least), labels, members)
+    buckets = _mixed_buckets(members).checkpoint()
+    pairs = _paired(members, buckets.where(F.col("size") <= SMALL_BUCKET), least)
+    crowded = members.join(buckets.where(F.col("size") > SMALL_BUCKET), ["band", "key"], "left_semi")
+    rest = shingles.join(crowded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
+    if rest.isEmpty():
+        labels, = merge(pairs, labels)
+    else:
+        rare = _rare_members(rest, labels, least)
+        labels, rare = merge(pairs.unionByName(_led(rare, least)).distinct(), labels, rare)
+        labels, = merge(_paired(rare, _mixed_buckets(rare), least), labels)
     groups = (texts.select("copy_key", "id").join(labels, "id", "left")
               .select("copy_key", F.coalesce("label", "id").alias("group_id")))
     return (rows.select("doc_id", "copy_key").join(groups, "copy_key", "left")

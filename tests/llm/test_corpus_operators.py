@@ -85,6 +85,28 @@ def test_near_duplicates_are_grouped_and_others_left_alone(spark):
     assert near_duplicates.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_similar_texts_keep_a_rare_shingle_in_common():
+    rng, counts = np.random.default_rng(2), np.zeros(1 << near_duplicates.COUNT_BITS, np.int64)
+    close = 0
+    for _ in range(400):
+        a = words.mix(rng.integers(0, 40, 40))
+        b = np.concatenate([a[:rng.integers(30, 41)], words.mix(rng.integers(0, 40, rng.integers(0, 6)))])
+        (x, p), (y, q) = (near_duplicates.rarest_shingles(v, counts, 0.8) for v in (a, b))
+        odds = [p[x == key][0] + q[y == key][0] for key in np.intersect1d(x, y)]
+        if near_duplicates.probability_jaccard(a, b) >= 0.8:
+            close += 1
+            assert min(odds) <= 0.25 + 1e-9
+    assert close > 50
+
+
+def test_near_duplicates_within_a_crowd_that_shares_a_passage(spark):
+    passage = prose(100, 150)
+    crowd = [f"{passage} {prose(seed, 45)}" for seed in range(60)]
+    texts = crowd + [x.replace(x.split()[170], "changed") for x in crowd[20:40]]
+    found = {r.doc_id: r.group_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(80)] == [*range(60), *range(20, 40)]
+
+
 def test_token_store_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 
