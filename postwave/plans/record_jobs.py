@@ -15,10 +15,9 @@ from postwave.sources.tables import RECORD_MESSAGES, ZONE_OFFSETS, read_table, r
 from postwave.sources.zones import zone_lookup
 
 
-def _records(spark, tables_dir, keep=("timestamp",)) -> DataFrame:
-    """Distinct records of the delimited record table: key, ``keep`` columns and raw value."""
-    df = read_topic_table(spark, tables_dir, RECORD_MESSAGES)
-    return distinct_records(df.select(*RECORD_KEY, *keep, "value"))
+def _records(spark, tables_dir) -> DataFrame:
+    """The delimited record table as raw envelope rows (copies not yet removed)."""
+    return read_topic_table(spark, tables_dir, RECORD_MESSAGES)
 
 
 def _zones(spark, tables_dir) -> DataFrame:
@@ -26,29 +25,39 @@ def _zones(spark, tables_dir) -> DataFrame:
 
 
 def parsed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every distinct record with typed fields and its reject reason (null when valid)."""
+    """Every row with typed fields and its reject reason (null when valid), copies included.
+
+    Records are parsed where they are scanned; jobs remove copies from the columns they keep.
+    """
     return parse_records(_records(spark, tables_dir), _zones(spark, tables_dir),
                          [*RECORD_KEY, "timestamp"])
 
 
+def _valid_fields(spark, tables_dir, names) -> DataFrame:
+    """One row per valid record: its key and the given fields."""
+    return distinct_records(valid_records(parsed_records(spark, tables_dir)).select(*RECORD_KEY, *names))
+
+
 def decode_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records with their nineteen typed fields under the document names."""
-    return valid_records(parsed_records(spark, tables_dir)).drop("timestamp")
+    return _valid_fields(spark, tables_dir, FIELD_NAMES)
 
 
 def delimited_record_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records that cannot be decoded, with the first reason and the raw text."""
-    return rejected_records(parsed_records(spark, tables_dir), RECORD_KEY)
+    return distinct_records(rejected_records(parsed_records(spark, tables_dir), RECORD_KEY))
 
 
 def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Post and account dates of 19-field records as instants and display text."""
-    return record_dates(_records(spark, tables_dir, keep=()), _zones(spark, tables_dir),
-                        RECORD_KEY)
+    return distinct_records(record_dates(_records(spark, tables_dir), _zones(spark, tables_dir), RECORD_KEY))
 
 
 def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One document per post id: the valid record delivered last (greatest arrival)."""
+    """One document per post id: the valid record delivered last (greatest arrival).
+
+    Copies of a record cannot change which one is last and need no separate pass.
+    """
     valid = valid_records(parsed_records(spark, tables_dir))
     return last_per_key(valid, ["tweetId"], ARRIVAL_ORDER,
                         [f for f in FIELD_NAMES if f != "tweetId"]).select(*FIELD_NAMES)
@@ -56,13 +65,12 @@ def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def record_language_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records per post language in sliding windows over their creation time."""
-    valid = decode_delimited(spark, tables_dir)
-    return sliding_count(valid, "createdAt", ["language"])
+    return sliding_count(_valid_fields(spark, tables_dir, ["createdAt", "language"]), "createdAt", ["language"])
 
 
 def reply_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each reply paired with the record of the post it answers."""
-    valid = decode_delimited(spark, tables_dir)
+    valid = _valid_fields(spark, tables_dir, ["tweetId", "userId", "inReplyToStatusId", "createdAt"])
     return reply_pairs(valid, valid)
 
 
@@ -72,7 +80,7 @@ def write_decoded_records(spark: SparkSession, tables_dir: str, out_dir: str) ->
     parsing every record once."""
     from postwave.operators.records import as_documents
 
-    parsed = parsed_records(spark, tables_dir).persist()
+    parsed = distinct_records(parsed_records(spark, tables_dir)).persist()
     try:
         as_documents(valid_records(parsed)).write.mode("overwrite").parquet(f"{out_dir}/documents")
         rejected_records(parsed, RECORD_KEY).write.mode("overwrite").parquet(f"{out_dir}/rejects")
