@@ -88,18 +88,22 @@ class ToxicityModel:
         return odds / (1 + odds)
 
 
-def fit_toxicity(labelled: DataFrame, documents: int = FIT_DOCUMENTS) -> ToxicityModel:
-    """Fit a model on rows (doc_id, text, toxic), about ``documents`` of each class by a hash of the ids.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, documents: int = FIT_DOCUMENTS) -> ToxicityModel:
+    """Fit a model on docs (doc_id, text) with labels (doc_id, toxic), about ``documents`` of each class.
 
-    Rows without a text or a label are not used. Without both classes nothing is toxic.
+    The documents are chosen by a hash of their ids before their texts are looked up, so no
+    text is shuffled. Rows without a text or a label are not used. Without both classes
+    nothing is toxic.
     """
-    rows = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    rows = rows.where("text IS NOT NULL AND toxic IN (0, 1)")
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL")
+    marks = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
+    rows = texts.select("doc_id").join(marks, "doc_id")
     sizes = dict(rows.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return ToxicityModel({}, 0.0, odds=0.0)
     share = F.when(F.col("toxic") == 1, min(1.0, documents / sizes[1])).otherwise(min(1.0, documents / sizes[0]))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).select("toxic", "text").checkpoint()
+    picked = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).distinct()
+    chosen = texts.join(F.broadcast(picked), "doc_id").select("toxic", "text").checkpoint()
 
     @F.pandas_udf("array<string>")
     def distinct_tokens(texts: pd.Series) -> pd.Series:
@@ -158,8 +162,7 @@ def judge_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     doc_id, text and toxic are looked at.
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
-    labelled = docs.select("doc_id", "text").where(~held_out).join(labels.select("doc_id", "toxic"), "doc_id")
-    model = fit_toxicity(labelled)
+    model = fit_toxicity(docs.where(~held_out), labels)
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("found"))
             .select("doc_id", "held_out", "found.score", (F.col("found.score") >= THRESHOLD).cast("int").alias("predicted"),
                     "found.passages"))
