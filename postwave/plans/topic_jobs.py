@@ -56,19 +56,16 @@ def topic_source_parallel(spark: SparkSession, tables_dir: str,
     """Several topics read by ``readers`` parallel consumers of one group.
 
     Copies are combined inside each scan task, then records are hash-distributed by
-    their key over at least ``readers`` tasks, so each record is delivered by exactly
+    their key over ``readers`` tasks, so each record is delivered by exactly
     one reader, once, whatever the reader count.
     """
     df = read_topic_table(spark, tables_dir, POST_MESSAGES, topics)
-    return _spread(distinct_records(df), spark, readers)
+    return _spread(distinct_records(df), readers)
 
 
-def _spread(df: DataFrame, spark: SparkSession, readers: int) -> DataFrame:
-    """Hash-distribute records over ``readers`` tasks when that is more than the
-    session's shuffle width already gives them."""
-    if readers > int(spark.conf.get("spark.sql.shuffle.partitions")):
-        return df.repartition(readers, *RECORD_KEY)
-    return df
+def _spread(df: DataFrame, readers: int) -> DataFrame:
+    """Hash-distribute records over exactly ``readers`` tasks."""
+    return df.repartition(readers, *RECORD_KEY)
 
 
 def payload_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,7 +87,7 @@ def raw_mentions(spark: SparkSession, tables_dir: str, phrase: str,
     """Records whose undecoded payload text contains ``phrase`` (case-sensitive)."""
     texts = post_records(spark, tables_dir).select(*RECORD_KEY, payload_text().alias("value"))
     found = distinct_records(filter_contains(texts, "value", phrase))
-    return _spread(found, spark, readers) if readers else found
+    return _spread(found, readers) if readers else found
 
 
 def big_data_raw_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
