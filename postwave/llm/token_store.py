@@ -17,60 +17,98 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import re
+import itertools
+import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from postwave.llm.words import slices
+
 END_ID = 2
 BLOCK_BYTES = 1 << 20
 #: The dictionary is trained on about so many documents, on at most so many ids of each.
 SAMPLE_DOCUMENTS, SAMPLE_IDS, DICTIONARY_BYTES = 1000, 4096, 64 << 10
 #: Words whose ids a task remembers.
 KNOWN_WORDS = 1_000_000
+#: Words of letters that the tokenizer is given at once.
+JOINED_WORDS = 1000
+#: Bytes of text of which the distinct words are looked up together.
+SLICE_BYTES = 4 << 20
 
-#: White space that Python splits at and the tokenizer's patterns do not.
-_SEPARATORS = re.compile(r"[\x1c-\x1f]")
+#: White space that Arrow splits at and the tokenizer's patterns do not.
+_SEPARATORS = r"[\x1c-\x1f]"
 _TRAILING = ".,"
 
 
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that drops white space and never looks across it.
 
-    Each distinct word is encoded once and remembered.
+    Each distinct word is encoded once and remembered. Words of letters alone are encoded many
+    at a time; the tokenizer marks where each ends by a suffix of its last token.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}
+        suffix = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.last = np.zeros(self.tokenizer.get_vocab_size() + 1, bool)
+        self.last[[i for x, i in self.tokenizer.get_vocab().items() if suffix and x.endswith(suffix)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(x.ids, "<u4").tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, text: str) -> bytes:
-        """All ids of a text as little-endian unsigned 32-bit integers."""
-        if _SEPARATORS.search(text):
-            return self._encode([text])[0]
-        words = text.split()
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters alone."""
+        data, = self._encode([" ".join(words)])
+        stops = 4 * (np.flatnonzero(self.last[np.frombuffer(data, "<u4")]) + 1)
+        if len(stops) != len(words):
+            # Normalised, some letters become a letter and a mark, which are separate runs.
+            return self._encode(words)
+        return [data[x:y] for x, y in itertools.pairwise([0, *stops.tolist()])]
+
+    def _learn(self, words: set[str]) -> None:
         known = self.known
-        new = {x for x in words if x not in known}
-        if new:
-            if len(known) + len(new) > KNOWN_WORDS:
-                known.clear()
-                new = set(words)
-            # A full stop or comma at the end of a word is a token run of its own.
-            parts = {x: (x[:-1], x[-1]) if len(x) > 1 and x[-1] in _TRAILING and x[-2].isalpha() else (x,) for x in new}
-            single = list({y for x in parts.values() for y in x if y not in known})
-            known.update(zip(single, self._encode(single), strict=True))
-            known.update((x, b"".join([known[y] for y in own])) for x, own in parts.items())
-        return b"".join([known[x] for x in words])
+        # A full stop or comma at the end of a word is a token run of its own.
+        parts = {x: (x[:-1], x[-1]) if len(x) > 1 and x[-1] in _TRAILING and x[-2].isalpha() else (x,) for x in words}
+        single = {y for x in parts.values() for y in x if y not in known}
+        letters = [x for x in single if x.isalpha()]
+        for at in range(0, len(letters), JOINED_WORDS):
+            some = letters[at:at + JOINED_WORDS]
+            known.update(zip(some, self._encode_letters(some), strict=True))
+        others = list(single.difference(letters))
+        known.update(zip(others, self._encode(others), strict=True))
+        known.update((x, b"".join([known[y] for y in own])) for x, own in parts.items() if len(own) > 1)
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        """Ids of distinct words."""
+        new = {x for x in words if x not in self.known}
+        if len(self.known) + len(new) > KNOWN_WORDS:
+            self.known.clear()
+            new = set(words)
+        self._learn(new)
+        return [self.known[x] for x in words]
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """All ids of each text of a column, as little-endian unsigned 32-bit integers."""
+        for part in slices(texts, SLICE_BYTES):
+            words = pc.utf8_split_whitespace(part.cast(pa.large_string()))
+            places = words.flatten().dictionary_encode()
+            ids = pa.array(self._look_up(places.dictionary.to_pylist()), pa.large_binary()).take(places.indices)
+            _, stops, data = ids.buffers()
+            stops = np.frombuffer(stops, np.int64)[np.cumsum([0, *pc.list_value_length(words).to_pylist()])].tolist()
+            whole = pc.match_substring_regex(part, _SEPARATORS).to_pylist()
+            data = memoryview(data)
+            for at, (start, stop) in enumerate(itertools.pairwise(stops)):
+                yield self._encode([part[at].as_py()])[0] if whole[at] else bytes(data[start:stop])
 
 
 @functools.cache
@@ -101,8 +139,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     @F.arrow_udf("binary")
     def sample(texts: pa.Array) -> pa.Array:
-        encode = _tokenizer(definition.value).encode
-        return pa.array([(encode(x.as_py()) + end)[:4 * SAMPLE_IDS] for x in texts], pa.binary())
+        found = _tokenizer(definition.value).encode(texts)
+        return pa.array([(x + end)[:4 * SAMPLE_IDS] for x in found], pa.binary())
 
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
     chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
@@ -123,8 +161,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                 "frames": b"".join(frames)}], _BLOCK)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
-                own = encode(text.as_py()) + end
+            for doc_id, found in zip(batch.column("doc_id").to_pylist(), encode(batch.column("text")), strict=True):
+                own = found + end
                 ids.append(doc_id)
                 lengths.append(len(own) // 4)
                 frames.append(press.compress(own))
