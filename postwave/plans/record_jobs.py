@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postwave.config import ARRIVAL_ORDER, RECORD_KEY
 from postwave.functions.delimited import FIELD_NAMES
 from postwave.operators.dedup import distinct_records, last_per_key
-from postwave.operators.joins import reply_pairs
+from postwave.operators.accounts import account_directory as directory_of
+from postwave.operators.joins import reply_delays, reply_pairs
+from postwave.operators.posts import decode_records, post_event_time
 from postwave.operators.records import (parse_records, record_dates, rejected_records,
                                         valid_records)
+from postwave.operators.threads import threads
 from postwave.operators.windows import sliding_count
-from postwave.sources.tables import RECORD_MESSAGES, ZONE_OFFSETS, read_table, read_topic_table
+from postwave.session import checkpoint_root
+from postwave.sources.tables import POST_MESSAGES, RECORD_MESSAGES, ZONE_OFFSETS, read_table, read_topic_table
 from postwave.sources.zones import zone_lookup
 
 
@@ -74,6 +79,42 @@ def reply_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reply_pairs(valid, valid)
 
 
+def _latest_posts(spark, tables_dir, names) -> DataFrame:
+    """The given fields of each post id's valid record delivered last."""
+    return last_per_key(valid_records(parsed_records(spark, tables_dir)), ["tweetId"],
+                        [*ARRIVAL_ORDER, "topic"], names).select("tweetId", *names)
+
+
+def reply_delay_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How fast posts are answered: median and greatest delay per language of the answered post."""
+    return reply_delays(_latest_posts(spark, tables_dir, ["inReplyToStatusId", "createdAt", "language"]))
+
+
+def conversation_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every post with the post that started its conversation, its depth and the thread's size."""
+    checkpoint_root(spark)
+    return threads(_latest_posts(spark, tables_dir, ["inReplyToStatusId"]))
+
+
+def account_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All authors of the JSON and the delimited topics with their newest known profile."""
+    posts = decode_records(read_topic_table(spark, tables_dir, POST_MESSAGES),
+                           ["id", "timestamp_ms", "user"], ["timestamp"])
+    user = {"name": "name", "description": "description", "url": "url", "location": "location",
+            "followers": "followers_count", "friends": "friends_count", "favourites": "favourites_count"}
+    json_posts = posts.where("post.id IS NOT NULL AND post.user.id IS NOT NULL").select(
+        *RECORD_KEY, "timestamp", F.lit(True).alias("is_json"), F.col("post.id").alias("post_id"),
+        F.col("post.user.id").alias("user_id"), post_event_time().alias("time"),
+        *(F.col(f"post.user.{x}").cast("long" if x.endswith("count") else "string").alias(name) for name, x in user.items()))
+    field = {"name": "userName", "description": "userDescription", "url": "userUrl", "location": "userLocation",
+             "followers": "userFollowersCount", "friends": "userFriendsCount", "favourites": "userFavouritesCount"}
+    records = valid_records(parsed_records(spark, tables_dir)).select(
+        *RECORD_KEY, "timestamp", F.lit(False).alias("is_json"), F.col("tweetId").alias("post_id"),
+        F.col("userId").alias("user_id"), F.col("createdAt").alias("time"),
+        *(F.col(x).alias(name) for name, x in field.items()))
+    return directory_of(json_posts.unionByName(records))
+
+
 def write_decoded_records(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write valid records as documents (author fields nested under ``user``) to
     ``out_dir/documents`` and rejects with reason and raw text to ``out_dir/rejects``,

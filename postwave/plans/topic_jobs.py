@@ -20,7 +20,7 @@ from postwave.operators.lateness import behind_watermark
 from postwave.operators.monitoring import intake_by_minute, partition_progress
 from postwave.operators.posts import (clean_post_json, decode_records, flatten_post,
                                       post_event_time, with_reject_reason)
-from postwave.operators.tracking import matched_keywords, posts_per_keyword, tracked_rows
+from postwave.operators.tracking import matched_keywords, posts_per_keyword, suggested_keywords, tracked_rows
 from postwave.operators.windows import sliding_count
 from postwave.sources.keywords import keyword_words
 from postwave.sources.tables import (KEYWORD_LISTS, POST_MESSAGES, RECORD_MESSAGES,
@@ -388,3 +388,9 @@ def account_activity_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timed.groupBy(day.alias("day"), "user_id").agg(
         F.count(F.lit(1)).alias("posts"), F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"))
+
+
+def keyword_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags that are not tracked yet but appear in posts together with tracked ones."""
+    posts = _decoded(spark, tables_dir, ["id", "text"]).select("post.id", "post.text").where("id IS NOT NULL")
+    return suggested_keywords(posts, keyword_words(read_table(spark, tables_dir, KEYWORD_LISTS)))
