@@ -27,6 +27,10 @@ SHARED_SQL = {
     "language_windows_to_index": "language_windows",
     "tracked_feed_language_windows_batch": "tracked_feed_language_windows",
     "ai_mentions": "ai_mentions_stream",
+    "topic_source_batch": "topic_source",
+    "topic_source_parallel_batch": "topic_source_parallel",
+    "big_data_raw_mentions_batch": "big_data_raw_mentions",
+    "reply_join_batch": "reply_join",
 }
 
 

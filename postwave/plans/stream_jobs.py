@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwave.config import POST_TOPIC
+from postwave.config import ENVELOPE_DDL, EU_POST_TOPIC, POST_TOPIC, RECORD_KEY
+from postwave.functions.json_posts import payload_text
 from postwave.session import run_folder
-from postwave.sources.tables import POST_MESSAGES, read_table
-from postwave.streaming.jobs import (await_finished, language_window_counts,
-                                     posts_once_per_id, state_width, stop_after_batches,
+from postwave.sources.tables import POST_MESSAGES, RECORD_MESSAGES, ZONE_OFFSETS, read_table
+from postwave.sources.zones import zone_lookup
+from postwave.streaming.jobs import (await_finished, distinct_deliveries, language_window_counts,
+                                     posts_once_per_id, raw_mentions, reply_pairs_stream, state_width, stop_after_batches,
                                      with_trigger)
 from postwave.streaming.sinks import index_writer, read_index, result_table_writer
 from postwave.streaming.sources import TopicSource, topic_stream
@@ -177,9 +179,6 @@ def ai_mentions_stream(spark: SparkSession, tables_dir: str, readers: int = 4,
     tasks from the earliest record, with at most ``preview_rows`` of them shown per
     micro-batch. Every match is also kept, and the kept matches are returned.
     """
-    from postwave.config import RECORD_KEY
-    from postwave.streaming.jobs import distinct_deliveries, raw_mentions
-
     run = run_folder(spark, "ai_mentions_stream")
     source = TopicSource(topics=[POST_TOPIC], folder=post_files(tables_dir),
                          readers=readers, starting_offsets="earliest")
@@ -193,3 +192,69 @@ def ai_mentions_stream(spark: SparkSession, tables_dir: str, readers: int = 4,
     writer = mentions.writeStream.outputMode("append").foreachBatch(keep_and_preview)
     await_finished(_start(spark, with_trigger(writer, f"{run}/checkpoint", once=True)))
     return spark.read.parquet(f"{run}/result").select(*RECORD_KEY, "value")
+
+
+# ---------------------------------------------------------------- records as they arrive
+
+def _kept(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Append a stream's rows to a new table until its source is drained; returns the table."""
+    run = run_folder(spark, name)
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{run}/result")
+    await_finished(_start(spark, with_trigger(writer, f"{run}/checkpoint", once=True)))
+    return spark.read.schema(rows.schema).parquet(f"{run}/result")
+
+
+def _printed(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Print each row's ``value`` on the workers in 3-second batches until the source is drained.
+
+    Every batch is kept under its number before it is printed, so a batch that is run again
+    replaces itself. Returns all rows.
+    """
+    run = run_folder(spark, name)
+
+    def keep_and_print(batch: DataFrame, batch_id: int) -> None:
+        path = f"{run}/result/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        batch.sparkSession.read.schema(batch.schema).parquet(path).foreach(lambda row: print(row["value"]))
+
+    writer = rows.writeStream.outputMode("append").foreachBatch(keep_and_print)
+    query = _start(spark, with_trigger(writer, f"{run}/checkpoint"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    return spark.read.schema(rows.schema).parquet(f"{run}/result").select(rows.columns)
+
+
+def topic_source(spark: SparkSession, tables_dir: str, topic: str = POST_TOPIC) -> DataFrame:
+    """One topic read as a stream from its earliest record, envelope columns unchanged."""
+    source = TopicSource(topics=[topic], folder=post_files(tables_dir), starting_offsets="earliest")
+    return _kept(spark, "topic_source", distinct_deliveries(topic_stream(spark, source)))
+
+
+def topic_source_parallel(spark: SparkSession, tables_dir: str,
+                          topics: tuple[str, ...] = (POST_TOPIC, EU_POST_TOPIC), readers: int = 4,
+                          starting_offsets: str = "earliest") -> DataFrame:
+    """Several topics read as one stream by at least ``readers`` parallel tasks, each record once."""
+    source = TopicSource(topics=list(topics), folder=post_files(tables_dir), readers=readers,
+                         starting_offsets=starting_offsets)
+    return _kept(spark, "topic_source_parallel", distinct_deliveries(topic_stream(spark, source)))
+
+
+def print_every_message(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every message of the post topic printed once on the workers, batch by batch."""
+    texts = topic_stream(spark, _replay(tables_dir)).select(*RECORD_KEY, payload_text().alias("value"))
+    return _printed(spark, "print_every_message", distinct_deliveries(texts))
+
+
+def big_data_raw_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages whose undecoded text contains 'big data', printed on the workers batch by batch."""
+    found = raw_mentions(topic_stream(spark, _replay(tables_dir)), "big data")
+    return _printed(spark, "big_data_raw_mentions", distinct_deliveries(found))
+
+
+def reply_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replies paired with the posts they answer, both sides read from the record stream."""
+    records = spark.readStream.schema(ENVELOPE_DDL).parquet(f"{tables_dir}/{RECORD_MESSAGES}.parquet*")
+    zones = zone_lookup(read_table(spark, tables_dir, ZONE_OFFSETS))
+    return _kept(spark, "reply_join", reply_pairs_stream(records, zones))

@@ -193,8 +193,10 @@ def reply_pairs_stream(records: DataFrame, zones: DataFrame,
     from postwave.operators.records import parse_records, valid_records
 
     if not max_delay:
-        valid = valid_records(parse_records(distinct_deliveries(records), zones,
-                                            [*RECORD_KEY, "timestamp"]))
+        # Parsed first, so that the copy check moves five narrow fields instead of payloads.
+        valid = valid_records(parse_records(records, zones, RECORD_KEY)).select(
+            *RECORD_KEY, "tweetId", "userId", "inReplyToStatusId", "createdAt")
+        valid = distinct_deliveries(valid)
         return reply_pairs(valid, valid)
     # One watermark, on the creation time, bounds both the copy removal (copies share
     # it) and the join state.
