@@ -45,14 +45,12 @@ def _moves(role: str | None) -> dict[tuple[str, str], tuple[float, tuple[str, ..
 
 
 @functools.lru_cache(100_000)
-def repair(roles: tuple[str | None, ...], start: str = START) -> dict[str, tuple[float, tuple[tuple[str, ...], ...]]]:
-    """For each state that a run of turns can end in, the least cost and what each turn opens."""
+def repair(roles: tuple[str | None, ...], start: str = START) -> dict[str, tuple[float, tuple[tuple[str, tuple[str, ...]], ...]]]:
+    """For each state that a run of turns can end in, the least cost and, for each turn, the state before and what it opens."""
     reached: list[dict[str, tuple[float, str, tuple[str, ...]]]] = [{start: (0.0, start, ())}]
     for role in roles:
         step: dict[str, tuple[float, str, tuple[str, ...]]] = {}
         for (old, new), (cost, opened) in _moves(role).items():
-            if not opened and len(reached) == 1:
-                continue  # nothing is merged across runs
             if old in reached[-1] and reached[-1][old][0] + cost < step.get(new, (float("inf"),))[0]:
                 step[new] = (reached[-1][old][0] + cost, old, opened)
         reached.append(step)
@@ -61,7 +59,7 @@ def repair(roles: tuple[str | None, ...], start: str = START) -> dict[str, tuple
         path, state = [], end
         for step in reversed(reached[1:]):
             _, state, opened = step[state] if state in step else (0.0, state, ())
-            path.append(opened)
+            path.append((state, opened))
         found[end] = (cost, tuple(reversed(path)))
     return found
 
@@ -72,9 +70,13 @@ def closing(state: str) -> tuple[float, tuple[str, ...]]:
     return INSERT * len(needed), needed
 
 
-def render(turns: Iterable[tuple[str, str]]) -> str:
-    """Turns (role, text) as marked-up text."""
-    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in turns)
+def render(turns: Iterable[tuple[str | None, str]], continued: bool = False) -> str:
+    """Turns (role, text) as marked-up text.
+
+    Text without a role belongs to the turn before; a last turn that is continued is left open.
+    """
+    text = "".join((f"<|{role}|>\n" if role else "") + f"{text}\n<|end|>\n" for role, text in turns)
+    return text.removesuffix("<|end|>\n") if continued else text
 
 
 def _runs(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[tuple, list[tuple]]]:
@@ -97,7 +99,9 @@ def format_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Da
     A conversation whose turn numbers lie in one block is one row; a longer one has a row per
     block, whose texts follow each other. The blocks of a long conversation are first solved
     apart for every state they can be entered in, then joined by these costs, so no task needs
-    a whole conversation. ``cost`` is that of the block's repairs, 0 for a legal conversation.
+    a whole conversation. Together they are what the undivided conversation would be: a turn may
+    go on in the next block, whose text then starts without a role mark and whose ``roles`` leave
+    it out. ``cost`` is that of the block's repairs, 0 for a legal conversation.
 
     Turns are ordered by number, null first, then role and text; repeated rows count once. Null
     and unknown roles take another role at the cost of a relabel; a null text is empty. A null
@@ -113,45 +117,51 @@ def format_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> Da
     def solve(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for (name, part), own in _runs(batches):
             roles = tuple(x[1] for x in own)
-            yield pd.DataFrame([(name, part, start, end, cost) for start in STATES
-                                for end, (cost, _) in repair.__wrapped__(roles, start).items()],
-                               columns=["name", "part", "start", "end", "cost"])
+            ways = [(start, end, cost, path) for start in STATES
+                    for end, (cost, path) in repair.__wrapped__(roles, start).items()]
+            # Of equally cheap ways, the first is the one taken in an undivided conversation.
+            ways.sort(key=lambda way: [STATES.index(state) for state, _ in reversed(way[3])])
+            yield pd.DataFrame([(name, part, place, start, end, cost, not path[0][1])
+                                for place, (start, end, cost, path) in enumerate(ways)],
+                               columns=["name", "part", "place", "start", "end", "cost", "merged"])
 
     def join(table: pd.DataFrame) -> pd.DataFrame:
         best, back = {START: 0.0}, []
-        for part, ways in table.sort_values("part").groupby("part"):
-            step: dict[str, tuple[float, str]] = {}
-            for start, end, cost in zip(ways["start"], ways["end"], ways["cost"], strict=True):
+        for part, ways in table.sort_values(["part", "place"]).groupby("part"):
+            step: dict[str, tuple[float, str, bool]] = {}
+            for start, end, cost, merged in zip(ways["start"], ways["end"], ways["cost"], ways["merged"], strict=True):
                 if start in best and best[start] + cost < step.get(end, (float("inf"),))[0]:
-                    step[end] = (best[start] + cost, start)
-            best = {end: cost for end, (cost, _) in step.items()}
+                    step[end] = (best[start] + cost, start, merged)
+            best = {end: cost for end, (cost, _, _) in step.items()}
             back.append((part, step))
-        state, found = min(best, key=lambda x: (best[x] + closing(x)[0], x)), []
+        state, continued, found = min(best, key=lambda x: (best[x] + closing(x)[0], x)), False, []
         for part, step in reversed(back):
-            found.append((table["name"].iloc[0], part, step[state][1], state, not found))
-            state = step[state][1]
-        return pd.DataFrame(found, columns=["name", "part", "start", "end", "last"])
+            _, start, merged = step[state]
+            found.append((table["name"].iloc[0], part, start, state, not found, continued))
+            state, continued = start, merged
+        return pd.DataFrame(found, columns=["name", "part", "start", "end", "last", "continued"])
 
     keys = ["name", "part"]
     solved = (long_rows.repartition(*keys).sortWithinPartitions(*order)
-              .mapInPandas(solve, "name string, part long, start string, end string, cost double"))
-    ways = solved.groupBy("name").applyInPandas(join, "name string, part long, start string, end string, last boolean")
+              .mapInPandas(solve, "name string, part long, place int, start string, end string, cost double, merged boolean"))
+    ways = solved.groupBy("name").applyInPandas(
+        join, "name string, part long, start string, end string, last boolean, continued boolean")
 
     def write(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, size = [], 0
         for (_, part), own in _runs(batches):
-            start, end, last = own[0][-3:] if isinstance(own[0][-3], str) else (START, None, True)
+            start, end, last, continued = own[0][-4:] if isinstance(own[0][-4], str) else (START, None, True, False)
             ways = repair(tuple(x[1] for x in own), start)
             end = end or min(ways, key=lambda x: (ways[x][0] + closing(x)[0], x))
             cost, path = ways[end]
             extra, needed = closing(end) if last else (0.0, ())
-            made: list[tuple[str, list[str]]] = []
-            for (_, _, text, *_), opened in zip(own, path, strict=True):
+            made: list[tuple[str | None, list[str]]] = [] if path[0][1] else [(None, [])]
+            for (_, _, text, *_), (_, opened) in zip(own, path, strict=True):
                 made += [(role, []) for role in opened]
                 made[-1][1].append(text)
             made += [(role, []) for role in needed]
             joined = [(role, "\n".join(texts)) for role, texts in made]
-            found.append((own[0][0], part, render(joined), [role for role, _ in joined], cost + extra))
+            found.append((own[0][0], part, render(joined, continued), [role for role, _ in joined if role], cost + extra))
             size += len(found[-1][2])
             if size > 4 << 20:
                 yield pd.DataFrame(found, columns=["conv_id", "part", "rendered", "roles", "cost"])

@@ -162,6 +162,22 @@ def test_role_repair_is_legal_and_loses_no_text(spark):
     assert re.findall(r"<\d+>", "".join(p.rendered for p in parts)) == [f"<{i}>" for i in range(50)]
 
 
+def test_blocks_of_a_conversation_are_repaired_like_the_whole(spark):
+    # Made-up conversations; the first has two user turns in a row across a border of blocks of three.
+    talks = [["user", "assistant", "user", "user", "assistant"], ["user"] * 9 + ["assistant"]]
+    talks += [random.Random(n).choices(["system", "user", "assistant", None], k=4 + n) for n in range(40)]
+    rows = [(n, turn, role, f"<{turn}>" if turn % 5 else None) for n, roles in enumerate(talks) for turn, role in enumerate(roles)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    whole = {r.conv_id: (r.cost, r.roles, r.rendered) for r in chat.format_conversations(turns).collect()}
+    assert whole[0][0] == 1 and whole[1][0] == 8
+    for size in (1, 3):
+        found = {n: (0, [], "") for n in whole}
+        for r in chat.format_conversations(turns, block_turns=size).orderBy("conv_id", "part").collect():
+            cost, roles, rendered = found[r.conv_id]
+            found[r.conv_id] = (cost + r.cost, roles + r.roles, rendered + r.rendered)
+        assert found == whole
+
+
 def test_languages_are_told_apart_on_held_out_documents(spark):
     alphabets = {"xx": "abcde", "yy": "fghij", "zz": "klmno"}
     rng = random.Random(3)
