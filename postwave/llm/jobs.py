@@ -20,6 +20,8 @@ from postwave.llm.warc import read_archives, write_archives
 from postwave.session import checkpoint_root, run_folder
 
 TOKENIZER = "word_bpe_49k.json"
+#: Longest block of an archived page's records. Most pages are longer, so reading puts them together from segments.
+PAGE_SEGMENT_BYTES = 2 << 10
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -53,7 +55,7 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size, digest and record type of all pages, read back from web archives written for them."""
     path = run_folder(spark, "archives")
-    write_archives(_table(spark, tables_dir, "pages"), path)
+    write_archives(_table(spark, tables_dir, "pages"), path, segment_bytes=PAGE_SEGMENT_BYTES)
     return read_archives(spark, path).select(
         "page_id", "payload_bytes", F.col("digest").alias("payload_digest"), "record_type", "refers_to")
 

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from postwave.llm import boilerplate, chat, decontamination, fingerprints, language_id, mixing
+from postwave.llm import boilerplate, chat, decontamination, fingerprints, jobs, language_id, mixing
 from postwave.llm import near_duplicates, token_store, toxicity, warc, words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -135,6 +135,16 @@ def test_archives_round_trip_with_segments(spark, tmp_path):
         assert found[page].payload in (data, None)
 
 
+def test_archived_pages_of_common_size_are_put_together_from_segments(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "run_folder", lambda spark, name: str(tmp_path / name))
+    pages = [(i, f"http://{i}", prose(i, 100 * (i + 1))) for i in range(8)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    found = {r.page_id: (r.payload_bytes, r.payload_digest) for r in jobs.archived_pages(spark, str(tmp_path)).collect()}
+    assert found == {i: (len(html), warc.digest(html.encode())) for i, _, html in pages}
+    records = warc.read_records(spark, str(tmp_path / "archives"))
+    assert records.where("segment > 1").select("origin_id").distinct().count() >= 5
+
+
 def test_only_lines_of_many_sites_are_removed(spark):
     texts = [f"Shared  line\nown {i}\n\n{'nearly shared' if i < 9 else 'x'}" for i in range(12)] + [None, ""]
     found = {r.doc_id: r for r in boilerplate.remove_boilerplate(documents(spark, texts, lambda i: f"site{i}")).collect()}
