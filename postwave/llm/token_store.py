@@ -143,8 +143,9 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         return pa.array([(x + end)[:4 * SAMPLE_IDS] for x in found], pa.binary())
 
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, docs.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
-    dictionary = train_dictionary([bytes(x[0]) for x in chosen.select(sample("text")).collect()])
+    # Texts are hashed too, as ids may be missing or repeated; copies of a row count once.
+    chosen = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
+    dictionary = train_dictionary(sorted(bytes(x[0]) for x in chosen.select(sample("text")).collect()))
     digest = hashlib.sha256(dictionary).hexdigest()
     shared = spark.sparkContext.broadcast(dictionary)
 

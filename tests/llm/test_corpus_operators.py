@@ -122,6 +122,15 @@ def test_token_store_round_trip(spark, tmp_path):
     assert token_store.read_token_store(spark, path, 5).collect() == [found[5]]
 
 
+def test_dictionary_sample_is_bounded_without_ids(spark, tmp_path, monkeypatch):
+    samples, train = [], token_store.train_dictionary
+    monkeypatch.setattr(token_store, "train_dictionary", lambda x: samples.append(len(x)) or train(x))
+    rows = [(None, f"{WORDS[i % 16]} {i}") for i in range(4000)] + [(7, "copied")] * 4000
+    token_store.write_token_store(spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path / "store"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert 300 < samples[0] < 700
+
+
 def test_archives_round_trip_with_segments(spark, tmp_path):
     pages = [(1, "http://a", "é" * 900), (2, None, "WARC/1.1\r\n\r\n"), (3, "x", None), (4, "y", "é" * 900), (5, "z", "")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"),
