@@ -24,9 +24,18 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates stays; repeated rows count once."""
-    dropped = near_duplicates(docs).where(~F.col("keep")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    """One document of each group of near-duplicates stays; repeated rows count once.
+
+    Different texts with the same id, or without one, are documents of their own.
+    """
+    name, text_hash = F.col("doc_id"), F.xxhash64("text")
+    shared = docs.groupBy("doc_id").agg((F.min(text_hash) != F.max(text_hash)).alias("several"))
+    if not shared.where("several OR doc_id IS NULL").isEmpty():
+        # Ordered like the ids, those without one last. No field is null, so that names can be joined.
+        name = F.struct(name.isNull().alias("missing"), F.coalesce(name, F.lit(0)).alias("id"), text_hash.alias("text_hash"))
+    rows = docs.withColumn("_name", name)
+    dropped = near_duplicates(rows, doc_id="_name").where(~F.col("keep")).select(F.col("doc_id").alias("_name")).distinct()
+    return rows.join(dropped, "_name", "left_anti").select(docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from postwave.llm import boilerplate, chat, decontamination, fingerprints, jobs, language_id, mixing
 from postwave.llm import near_duplicates, token_store, toxicity, warc, words
 
@@ -107,6 +108,16 @@ def test_near_duplicates_within_a_crowd_that_shares_a_passage(spark):
     assert [found[i] for i in range(80)] == [*range(60), *range(20, 40)]
 
 
+def test_near_duplicates_are_dropped_by_row(spark):
+    a, b, c, d = (prose(seed, 100) for seed in range(200, 204))
+    rows = [(1, a), (5, a), (5, b), (5, b), (None, a), (None, c), (None, c), (None, None), (6, d), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(found, key=str) == sorted([(1, a), (5, b), (None, c), (None, None), (6, d), (6, None)], key=str)
+    plain = docs.where("doc_id = 1 OR text = '%s'" % d).unionByName(spark.createDataFrame([(9, a)], docs.schema))
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, plain, "").collect()) == [1, 6]
+
+
 def test_token_store_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer
 
