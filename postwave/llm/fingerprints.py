@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from postwave.llm.words import SHINGLE_WORDS, shingle_hashes, slices
 
 SIZE = 128
-#: Least number of ids in a block of neighbouring documents, and most blocks of a table.
-BLOCK_IDS, MOST_BLOCKS = 4096, 100_000
+#: Documents in a block of neighbours, about, and most blocks of a table; beyond that, blocks grow.
+BLOCK_DOCUMENTS, MOST_BLOCKS = 4096, 10_000
 
 
 def smallest(hashes: np.ndarray, size: int = SIZE) -> np.ndarray:
@@ -136,6 +136,23 @@ def merge_fingerprints(parts: DataFrame, key: str, column: str = "fingerprint",
     return merged.select(F.col("key").alias(key), F.col("part").alias(column))
 
 
+def with_blocks(rows: DataFrame) -> DataFrame:
+    """Rows with the number of their block: runs of about equally many rows by ascending doc_id.
+
+    Blocks begin at quantiles of the ids, so gaps between ids do not matter. Rows without an id
+    are in block -1.
+    """
+    number = min(MOST_BLOCKS, rows.count() // BLOCK_DOCUMENTS + 1)
+    quantiles = F.percentile_approx("doc_id", [i / number for i in range(number)], max(10_000, 10 * number))
+    starts = sorted(set(rows.agg(quantiles).first()[0] or [0]))
+    table = F.array(*map(F.lit, starts))
+    # Binary search for the number of starts that are not above an id.
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(starts).bit_length()))))
+    block = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+        F.get(table, at + step - 1) <= F.col("doc_id"), at + step).otherwise(at))
+    return rows.withColumn("block", F.when(F.col("doc_id").isNull(), -1).otherwise(block))
+
+
 def with_next_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, text, next_text) with the text of the document that has the next higher id.
 
@@ -145,9 +162,7 @@ def with_next_text(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     are shuffled once. Rows without an id come first.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    low, high = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
-    width = max(BLOCK_IDS, ((high or 0) - (low or 0)) // MOST_BLOCKS + 1)
-    rows = rows.withColumn("block", F.coalesce(F.floor((F.col("doc_id") - (low or 0)) / width), F.lit(-1)))
+    rows = with_blocks(rows)
     order = Window.orderBy("block")
     blocks = rows.groupBy("block").agg(F.min("doc_id").alias("head"))
     before = blocks.select(

@@ -65,6 +65,15 @@ def test_fingerprints_estimate_resemblance_and_merge(spark):
     assert abs(fingerprints.distinct_shingles(merged["a"]) - 592) < 150 and not len(merged["b"])
 
 
+def test_neighbours_meet_in_even_blocks_despite_a_far_off_id(spark):
+    ids = [-(10 ** 12), *range(0, 60_000, 3), 2 ** 62]
+    docs = spark.createDataFrame([(i, f"text {i}") for i in ids], "doc_id long, text string")
+    sizes = [r["count"] for r in fingerprints.with_blocks(docs).groupBy("block").count().collect()]
+    assert max(sizes) <= 1.5 * fingerprints.BLOCK_DOCUMENTS
+    found = {r.doc_id: r.next_text for r in fingerprints.with_next_text(docs).collect()}
+    assert found == {a: f"text {b}" for a, b in zip(ids, ids[1:] + ids[:1], strict=True)}
+
+
 def test_probability_jaccard_matches_its_definition():
     rng = np.random.default_rng(1)
     for _ in range(30):
