@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark import SparkFiles
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -69,3 +72,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job_name: str) -> str:
     """A new folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/postwave/{job_name}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job_name: str) -> DataFrame:
+    """``df`` written once to a new folder of the job and read back, for tables that are used again."""
+    path = run_folder(df.sparkSession, job_name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def share_package(spark: SparkSession) -> None:
+    """Send this package to all Python workers, once per session, so that it need not be installed there."""
+    package = os.path.dirname(os.path.abspath(__file__))
+    name = f"{os.path.basename(package)}.zip"
+    if not os.path.isdir(package) or any(path.endswith(f"/{name}") for path in spark.sparkContext.listFiles):
+        return
+    # Spark's own scratch folder, which it clears at the end of the session.
+    folder = os.path.join(SparkFiles.getRootDirectory(), "packages")
+    os.makedirs(folder, exist_ok=True)
+    with zipfile.ZipFile(os.path.join(folder, name), "w", zipfile.ZIP_DEFLATED) as archive:
+        for parent, _, files in os.walk(package):
+            for file in sorted(files):
+                if not file.endswith(".pyc"):
+                    path = os.path.join(parent, file)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(os.path.join(folder, name))
