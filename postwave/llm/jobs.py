@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from postwave.llm.boilerplate import remove_boilerplate
 from postwave.llm.chat import format_conversations
+from postwave.llm.collocations import collocations
 from postwave.llm.decontamination import contamination
 from postwave.llm.fingerprints import edit_sensitivity
 from postwave.llm.language_id import predict_languages
 from postwave.llm.mixing import mixture
 from postwave.llm.near_duplicates import near_duplicates
+from postwave.llm.quality import judge_quality
+from postwave.llm.search import search
 from postwave.llm.token_store import read_token_store, write_token_store
 from postwave.llm.toxicity import judge_toxicity
 from postwave.llm.warc import read_archives, write_archives
-from postwave.session import checkpoint_root, run_folder
+from postwave.session import checkpoint_root, run_folder, share_package
 
 TOKENIZER = "word_bpe_49k.json"
 #: Longest block of an archived page's records. Most pages are longer, so reading puts them together from segments.
@@ -26,6 +29,7 @@ PAGE_SEGMENT_BYTES = 2 << 10
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     checkpoint_root(spark)  # Operators checkpoint, which needs the folder to be set.
+    share_package(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
@@ -88,3 +92,18 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The toxicity of all documents and their toxic passages."""
     return judge_toxicity(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of all documents and whether they are worth keeping."""
+    return judge_quality(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return search(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words keep company most."""
+    return collocations(_table(spark, tables_dir, "documents"))

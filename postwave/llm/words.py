@@ -53,17 +53,19 @@ def slices(texts: pa.Array, most_bytes: int = BLOCK_BYTES) -> Iterator[pa.Array]
         at = to
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each text the number of words up to its end."""
-    data, bounds = text_bytes(texts)
-    solid = _SOLID[data]
+def word_spans(data: np.ndarray, bounds: np.ndarray, solid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of ``solid`` bytes begin and end; none crosses the texts' ``bounds``."""
     begins, ends = solid.copy(), solid.copy()
     edges = bounds[1:-1][(bounds[1:-1] > 0) & (bounds[1:-1] < len(data))]
     begins[1:] &= ~solid[:-1]
     begins[edges] = solid[edges]
     ends[:-1] &= ~solid[1:]
     ends[edges - 1] = solid[edges - 1]
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def span_hashes(data: np.ndarray, solid: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of each run of ``solid`` bytes; A-Z count as a-z."""
     hashes = np.empty(len(starts), np.uint64)
     low = 0
     for high in np.searchsorted(starts, np.arange(BLOCK_BYTES, len(data) + BLOCK_BYTES, BLOCK_BYTES)):
@@ -77,7 +79,24 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             values *= _PLACE_VALUES.take(places, mode="wrap")
             hashes[low:high] = np.add.reduceat(values, first)
             low = high
-    return mix(hashes), np.searchsorted(starts, bounds[1:])
+    return mix(hashes)
+
+
+def word_hashes(texts: pa.Array, word_bytes: np.ndarray = _SOLID) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and for each text the number of words up to its end.
+
+    ``word_bytes`` tells for each of the 256 bytes whether it belongs to words.
+    """
+    data, bounds = text_bytes(texts)
+    solid = word_bytes[data]
+    starts, stops = word_spans(data, bounds, solid)
+    return span_hashes(data, solid, starts, stops), np.searchsorted(starts, bounds[1:])
+
+
+def places(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where values stand in an ascending array, and whether they do; other places mean nothing."""
+    place = np.minimum(np.searchsorted(known, values), max(0, len(known) - 1))
+    return place, known[place] == values if len(known) else np.zeros(len(values), bool)
 
 
 def shingle_hashes(texts: pa.Array, width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
