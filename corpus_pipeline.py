@@ -14,7 +14,7 @@ from postwave.llm.jobs import stored_tokens
 from postwave.llm.language_id import UNDETERMINED, fit_languages, language
 from postwave.llm.mixing import mix
 from postwave.llm.near_duplicates import near_duplicates
-from postwave.session import run_folder
+from postwave.session import run_folder, share_package
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -66,6 +66,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run all stages over the documents table and return the last one's result."""
+    share_package(spark)
     folder = run_folder(spark, "corpus_pipeline")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     for name, stage in STAGES:
