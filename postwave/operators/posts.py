@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType, VariantType
 
 from postwave.config import RECORD_KEY
 from postwave.functions.json_posts import (JSON_OPTIONS, POST_SCHEMA, decode_json, is_blank,
-                                           is_json_object, narrow_schema, payload_text)
+                                           narrow_schema, payload_text)
 from postwave.functions.evaluation import once
 from postwave.functions.times import event_time_from_millis
 
@@ -57,10 +57,12 @@ def post_event_time(post: str = "post") -> Column:
 _CHECKED_FIELDS = [("user.id", "bigint"), ("user.followers_count", "int"),
                    ("user.friends_count", "int"), ("user.favourites_count", "int")]
 
+# A payload as the only member of a list, so that text after its object breaks the list.
 _TYPED_CHECK_SCHEMA = _struct(
-    ("id", LongType()), ("timestamp_ms", StringType()),
-    ("user", _struct(("id", LongType()), ("followers_count", IntegerType()),
-                     ("friends_count", IntegerType()), ("favourites_count", IntegerType()))),
+    ("payloads", ArrayType(_struct(
+        ("id", LongType()), ("timestamp_ms", VariantType()),
+        ("user", _struct(("id", LongType()), ("followers_count", IntegerType()),
+                         ("friends_count", IntegerType()), ("favourites_count", IntegerType())))))),
     ("_corrupt_record", StringType()))
 # The same members read as text, which tells a present-but-ill-typed value from a missing one.
 _TEXT_CHECK_SCHEMA = _struct(
@@ -73,41 +75,36 @@ REJECT_REASONS = ["empty", "malformed", "not_a_post", "bad_field"]
 def with_reject_reason(df: DataFrame, text: str = "value") -> DataFrame:
     """``df`` with ``reason``: why its payload text is not an acceptable post, or null.
 
-    The first that applies: 'empty' (null, empty or white space), 'malformed' (not one
+    The first that applies: 'empty' (null, empty or white space), 'malformed' (not exactly one
     JSON object), 'not_a_post' (no integer member id), 'bad_field' (author id or counts
     present but not integers of their range, or timestamp_ms not a string of digits).
 
-    One typed parse settles most payloads: when it reports no corrupt input, the text is
-    an object whose checked members all have the right types. Only the rest are checked
-    for being an object and parsed again as text to find the ill-typed member. The
-    typed parse and the reason are each evaluated once per row.
+    One typed parse settles most payloads: when it reports no corrupt input, the checked
+    members all have the right types. Only the rest are parsed again as text to find the
+    ill-typed member. The typed parse and the reason are each evaluated once per row.
     """
-    typed = F.from_json(F.col(text), _TYPED_CHECK_SCHEMA,
-                        {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"})
+    listed = F.concat(F.lit('{"payloads":['), F.col(text), F.lit("]}"))
+    typed = F.from_json(listed, _TYPED_CHECK_SCHEMA, {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"})
     staged = df.select("*", once(typed).alias("_typed"))
     dirty = F.col("_typed").getField("_corrupt_record").isNotNull()
-    staged = staged.select("*", F.when(dirty, decode_json(F.col(text), _TEXT_CHECK_SCHEMA)).alias("_raw"))
-    reason = _reason(F.col(text), F.col("_typed"), F.col("_raw"))
+    staged = staged.select("*", F.when(dirty, F.from_json(F.col(text), _TEXT_CHECK_SCHEMA, JSON_OPTIONS)).alias("_raw"))
+    reason = _reason(F.col(text), F.col("_typed").getField("payloads"), F.col("_raw"))
     return staged.select(*df.columns, once(reason).alias("reason"))
 
 
-def _reason(text: Column, typed: Column, raw: Column) -> Column:
-    clean = typed.getField("_corrupt_record").isNull()
-    no_id = typed.getField("id").isNull()
-    ts = typed.getField("timestamp_ms")
-    bad_time = F.coalesce(~ts.rlike(r"^[0-9]+\z"), F.lit(True))
+def _reason(text: Column, payloads: Column, raw: Column) -> Column:
+    post = F.get(payloads, F.lit(0))
+    time = post.getField("timestamp_ms")
+    digits = (F.schema_of_variant(time) == "STRING") & F.try_variant_get(time, "$", "string").rlike(r"^[0-9]+\z")
     bad_member = F.lit(False)
     for path, _ in _CHECKED_FIELDS:
         member = path.split(".")[1]
         bad_member = bad_member | (raw.getField("user").getField(member).isNotNull()
-                                   & typed.getField("user").getField(member).isNull())
+                                   & post.getField("user").getField(member).isNull())
     return (F.when(is_blank(text), "empty")
-            .when(clean & no_id, "not_a_post")
-            .when(clean & bad_time, "bad_field")
-            .when(clean, F.lit(None).cast("string"))
-            .when(~is_json_object(text), "malformed")
-            .when(no_id, "not_a_post")
-            .when(F.coalesce(bad_member, F.lit(False)) | bad_time, "bad_field"))
+            .when(F.coalesce(F.size(payloads) != 1, F.lit(True)) | post.isNull(), "malformed")
+            .when(post.getField("id").isNull(), "not_a_post")
+            .when(F.coalesce(bad_member, F.lit(False)) | ~F.coalesce(digits, F.lit(False)), "bad_field"))
 
 
 def clean_post_json(post: Column) -> Column:
