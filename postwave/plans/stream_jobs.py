@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from postwave.config import ENVELOPE_DDL, EU_POST_TOPIC, POST_TOPIC, RECORD_KEY
 from postwave.functions.json_posts import payload_text
+from postwave.plans.feed_jobs import tracked_lines
 from postwave.session import run_folder
-from postwave.sources.tables import POST_MESSAGES, RECORD_MESSAGES, ZONE_OFFSETS, read_table
+from postwave.sources.keywords import keyword_words
+from postwave.sources.tables import (FEED_LINES, KEYWORD_LISTS, POST_MESSAGES, RECORD_MESSAGES, ZONE_OFFSETS,
+                                     read_table)
 from postwave.sources.zones import zone_lookup
 from postwave.streaming.jobs import (await_finished, distinct_deliveries, language_window_counts,
                                      posts_once_per_id, raw_mentions, reply_pairs_stream, state_width, stop_after_batches,
                                      with_trigger)
-from postwave.streaming.sinks import index_writer, read_index, result_table_writer
+from postwave.streaming.sinks import index_writer, read_index, result_table_writer, topic_writer
 from postwave.streaming.sources import TopicSource, topic_stream
 
 WINDOW_KEY = ["window_start", "lang"]
@@ -140,18 +143,31 @@ def dedup_posts_within_watermark(spark: SparkSession, tables_dir: str) -> DataFr
     return spark.read.parquet(f"{run}/result")
 
 
+def publish_tracked_feed(spark: SparkSession, tables_dir: str, folder: str, checkpoint: str) -> None:
+    """Read the feed as a stream and publish its tracked posts to a topic folder until it is drained.
+
+    Both the checkpoint and the topic's ledger keep the progress, so a restart neither loses
+    nor repeats a message.
+    """
+    words = keyword_words(read_table(spark, tables_dir, KEYWORD_LISTS))
+
+    def messages(lines: DataFrame) -> DataFrame:
+        return tracked_lines(lines, words).select(F.col("line").alias("value"))
+
+    schema = read_table(spark, tables_dir, FEED_LINES).schema
+    lines = spark.readStream.schema(schema).parquet(f"{tables_dir}/{FEED_LINES}.parquet*")
+    writer = lines.writeStream.foreachBatch(topic_writer(POST_TOPIC, "tracked-feed", messages, folder=folder))
+    await_finished(_start(spark, with_trigger(writer, checkpoint, once=True)))
+
+
 def tracked_feed_language_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: publish the tracked feed posts to a topic as the producer would, then
     consume that topic as a stream and count posts per language in sliding windows.
 
-    Both ends keep their progress: the publication is one atomic write of the topic
-    files, and the consumer checkpoints its offsets and window state.
+    Both ends are streams with a checkpoint of their own.
     """
-    from postwave.plans.feed_jobs import publish_json_feed
-    from postwave.streaming.sinks import publish_batch
-
     run = run_folder(spark, "tracked_feed_language_windows")
-    publish_batch(publish_json_feed(spark, tables_dir), POST_TOPIC, folder=f"{run}/topic")
+    publish_tracked_feed(spark, tables_dir, f"{run}/topic", f"{run}/publishing")
     source = TopicSource(topics=[POST_TOPIC], folder=f"{run}/topic")
     counts = language_window_counts(topic_stream(spark, source), evict=False)
     writer = counts.writeStream.outputMode("complete").foreachBatch(result_table_writer(f"{run}/result"))

@@ -74,6 +74,12 @@ def run_folder(spark: SparkSession, job_name: str) -> str:
     return f"{checkpoint_root(spark)}/postwave/{job_name}/{uuid.uuid4().hex}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever file system the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def stored(df: DataFrame, job_name: str) -> DataFrame:
     """``df`` written once to a new folder of the job and read back, for tables that are used again."""
     path = run_folder(df.sparkSession, job_name)

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from postwave import cli
 from postwave.plans import feed_jobs, record_jobs
 from postwave.streaming.sinks import read_index
@@ -12,15 +14,17 @@ def tables():
     return os.path.join(data_root(), "sf0.001")
 
 
-def test_publish_json_writes_the_tracked_lines_to_a_topic_folder(spark, tmp_path):
+@pytest.mark.parametrize("job, table, name", [("publish-json", feed_jobs.publish_json_feed, "tweets"),
+                                              ("publish-delimited", feed_jobs.publish_delimited_feed, "tweets_text")])
+def test_publishing_writes_the_tracked_lines_to_a_topic_folder(spark, tmp_path, job, table, name):
     topic = tmp_path / "topic"
-    cli.run(["publish-json", "--tables", tables(), "--folder", str(topic),
+    cli.run([job, "--tables", tables(), "--folder", str(topic),
              "--checkpoint", str(tmp_path / "ckpt")])
     published = spark.read.parquet(str(topic))
     assert published.where("key IS NOT NULL").count() == 0
-    assert published.select("topic").distinct().collect()[0][0] == "tweets"
+    assert published.select("topic").distinct().collect()[0][0] == name
     got = sorted(r[0] for r in published.selectExpr("CAST(value AS STRING)").collect())
-    expected = sorted(r[0] for r in feed_jobs.publish_json_feed(spark, tables()).select("value").collect())
+    expected = sorted(r[0] for r in table(spark, tables()).select("value").collect())
     assert got == expected
     assert published.select("partition", "offset").distinct().count() == published.count()
 
