@@ -18,6 +18,7 @@ from postwave.sources.keywords import keyword_words
 from postwave.sources.tables import (FEED_LINES, KEYWORD_LISTS, POST_MESSAGES, RECORD_MESSAGES, ZONE_OFFSETS,
                                      read_table)
 from postwave.sources.zones import zone_lookup
+from postwave.streaming.feed_index import feed_index_writer, read_feed_index
 from postwave.streaming.jobs import (await_finished, distinct_deliveries, language_window_counts,
                                      posts_once_per_id, raw_mentions, reply_pairs_stream, state_width, stop_after_batches,
                                      with_trigger)
@@ -175,6 +176,19 @@ def tracked_feed_language_windows(spark: SparkSession, tables_dir: str) -> DataF
     return spark.read.parquet(f"{run}/result")
 
 
+def feed_to_search_index(spark: SparkSession, tables_dir: str, resource: str | None = None) -> DataFrame:
+    """The search index kept true to the feed, read as a stream: one document per post that was not deleted.
+
+    Returns the index after the last line.
+    """
+    run = run_folder(spark, "feed_to_search_index")
+    schema = read_table(spark, tables_dir, FEED_LINES).schema
+    lines = spark.readStream.schema(schema).parquet(f"{tables_dir}/{FEED_LINES}.parquet*")
+    writer = lines.writeStream.foreachBatch(feed_index_writer(f"{run}/index", resource))
+    await_finished(_start(spark, with_trigger(writer, f"{run}/checkpoint", once=True)))
+    return read_feed_index(spark, f"{run}/index")
+
+
 def ingest_metrics_by_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intake per arrival minute computed on the stream, with per-trigger progress kept.
 
