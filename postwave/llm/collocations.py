@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,8 @@ RESULTS = 2000
 UNKNOWN_LANGUAGE = "und"
 #: Most words or phrases that are broadcast at once; more are taken in several passes.
 BLOCK_WORDS = BLOCK_PHRASES = 4_000_000
+#: Phrases whose counts travel together.
+PART = 8192
 #: Words handled at once in a task.
 STRETCH = 2_000_000
 
@@ -277,8 +280,15 @@ def _extended(texts: DataFrame, trie: Trie, length: int) -> DataFrame:
     return _seen(texts, find)
 
 
+def _added(rows: pa.Table) -> np.ndarray:
+    return np.sum([np.frombuffer(x.as_buffer(), np.int64) for x in rows["sums"]], axis=0)
+
+
 def _counted(texts: DataFrame, trie: Trie, longest: int) -> DataFrame:
-    """(phrase, n): how often each phrase of the trie occurs."""
+    """(phrase, n): how often each phrase of the trie occurs.
+
+    Each task sends its sums as arrays for PART phrases at a time; these are added up in two steps.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(trie)
 
     def count(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -288,10 +298,21 @@ def _counted(texts: DataFrame, trie: Trie, longest: int) -> DataFrame:
             for words, _ in _stretches(batch):
                 for _, states in own.steps(words, longest):
                     sums += np.bincount(states, minlength=len(sums))
-        found = np.flatnonzero(sums[own.ends])
-        yield pa.RecordBatch.from_arrays([own.phrases.take(pa.array(found)), pa.array(sums[own.ends[found]])], ["phrase", "n"])
+        parts = range(0, len(own.ends), PART)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(parts, pa.int64()), pa.array([TaskContext.get().partitionId()] * len(parts), pa.int64()),
+             pa.array([sums[own.ends[part:part + PART]].tobytes() for part in parts], pa.binary())], ["part", "shard", "sums"])
+
+    def add(rows: pa.Table) -> pa.Table:
+        return rows.slice(0, 1).set_column(2, "sums", pa.array([_added(rows).tobytes()], pa.binary()))
+
+    def name(rows: pa.Table) -> pa.Table:
+        return pa.table({"phrase": shared.value.phrases.slice(rows["part"][0].as_py(), PART), "n": _added(rows)})
 
-    return _seen(texts, count)
+    schema = "part long, shard long, sums binary"
+    shards = texts.mapInArrow(count, schema)
+    return (shards.groupBy("part", F.col("shard") % 64).applyInArrow(add, schema)
+            .groupBy("part").applyInArrow(name, "phrase binary, n long"))
 
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
