@@ -25,7 +25,6 @@ BUCKETS = 1 << 15
 FIT_DOCUMENTS = 2000
 #: Characters of text whose n-grams are looked up at once.
 BLOCK = 1 << 18
-_LETTER = re.compile(r"[^\W\d_]")
 _PLACES = mix(np.arange(max(NGRAMS))) | np.uint64(1)
 
 
@@ -53,7 +52,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0.0 for a text without letters."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         total, count = self.weights[-1].astype(float), 0
         for buckets in ngram_buckets(text):

@@ -37,8 +37,8 @@ END_ID = 2
 BLOCK_BYTES = 1 << 20
 #: The dictionary is trained on about so many documents, on at most so many ids of each.
 SAMPLE_DOCUMENTS, SAMPLE_IDS, DICTIONARY_BYTES = 1000, 4096, 64 << 10
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers; all together they take about 75 MB.
+KNOWN_WORDS = 400_000
 #: Words of letters that the tokenizer is given at once.
 JOINED_WORDS = 1000
 #: Bytes of text of which the distinct words are looked up together.
@@ -77,8 +77,8 @@ class WordTokenizer:
 
     def _learn(self, words: set[str]) -> None:
         known = self.known
-        # A full stop or comma at the end of a word is a token run of its own.
-        parts = {x: (x[:-1], x[-1]) if len(x) > 1 and x[-1] in _TRAILING and x[-2].isalpha() else (x,) for x in words}
+        # A full stop or comma after a letter is a token run of its own. In lower case, some letters end in a mark.
+        parts = {x: (x[:-1], x[-1]) if len(x) > 1 and x[-1] in _TRAILING and x[-2].lower()[-1].isalpha() else (x,) for x in words}
         single = {y for x in parts.values() for y in x if y not in known}
         letters = [x for x in single if x.isalpha()]
         for at in range(0, len(letters), JOINED_WORDS):

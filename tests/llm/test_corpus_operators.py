@@ -142,6 +142,29 @@ def test_token_store_round_trip(spark, tmp_path):
     assert token_store.read_token_store(spark, path, 5).collect() == [found[5]]
 
 
+def test_ids_equal_those_of_whole_texts_in_many_alphabets():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, rng = Tokenizer.from_file(file), random.Random(4)
+    letters = "aZ éÉ İI ıß ŉ ǰ Ωά жЙ אב عَ ไทย 中 한 \u0307\u0301 5½Ⅷ .,'-! 😀"
+    texts = ["NAZLİ, geldi", "İ.", "İ,İ", *("".join(rng.choice(letters) for _ in range(rng.randrange(40))) for _ in range(5000))]
+    with open(file, encoding="utf-8") as definition:
+        found = token_store.WordTokenizer(definition.read()).encode(pa.array(texts))
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
+def test_contaminated_rows_go_whatever_their_ids(spark, tmp_path):
+    question = prose(8, 20)
+    spark.createDataFrame([("q", question)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, question, "en", "a", 1), (1, question, "en", "a", 1), (1, prose(9, 30), "en", "a", 1), (None, prose(7, 30), None, None, None)]
+    docs = spark.createDataFrame(rows, DOCS)
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[2:], key=str)
+
+
 def test_dictionary_sample_is_bounded_without_ids(spark, tmp_path, monkeypatch):
     samples, train = [], token_store.train_dictionary
     monkeypatch.setattr(token_store, "train_dictionary", lambda x: samples.append(len(x)) or train(x))
