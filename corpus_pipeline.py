@@ -40,9 +40,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of which benchmark passages are a good part go."""
-    found = contamination(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    dropped = found.where("contaminated").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    # Whole rows take the place of ids, so rows that lack or share an id are judged for themselves.
+    rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
+    found = contamination(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return found.where(~F.col("contaminated")).select("doc_id.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
