@@ -37,7 +37,7 @@ END_ID = 2
 BLOCK_BYTES = 1 << 20
 #: The dictionary is trained on about so many documents, on at most so many ids of each.
 SAMPLE_DOCUMENTS, SAMPLE_IDS, DICTIONARY_BYTES = 1000, 4096, 64 << 10
-#: Words whose ids a Python worker remembers; all together they take about 75 MB.
+#: Words whose ids a task remembers; all together they take about 100 MB.
 KNOWN_WORDS = 400_000
 #: Words of letters that the tokenizer is given at once.
 JOINED_WORDS = 1000
@@ -174,6 +174,9 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     ids, lengths, frames, size = [], [], [], 0
         if ids:
             yield row()
+        # The worker lives on and may run other jobs, which need the memory.
+        _tokenizer(definition.value).known.clear()
+        pa.default_memory_pool().release_unused()
 
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(pack, BLOCK_SCHEMA).write.parquet(f"{path}/blocks")
