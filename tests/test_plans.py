@@ -24,8 +24,12 @@ def test_each_payload_is_parsed_once_even_under_filters(spark):
     for job in (topic_jobs.language_windows, topic_jobs.english_users, topic_jobs.big_data_text,
                 topic_jobs.followers_over_100, topic_jobs.quarantine_undecodable):
         plan = physical_plan(job(spark, tables()))
-        # The reject check parses twice only on its slow path (typed, then as text).
-        assert plan.count("from_json(") == (2 if job is topic_jobs.quarantine_undecodable else 1), job.__name__
+        # A second parse stands only in a branch for doubtful payloads: texts that look like other JSON values,
+        # read again with their own types, and in the reject check members of the wrong type.
+        schemas = [parse.split("), (allow")[0] for parse in plan.split("from_json(")[1:]]
+        assert len(schemas) == (1 if job is topic_jobs.followers_over_100 else 2), job.__name__
+        if job is not topic_jobs.quarantine_undecodable:
+            assert sum("VariantType" not in schema for schema in schemas) == 1, job.__name__
 
 
 def test_copies_are_combined_before_the_dedup_shuffle(spark):
