@@ -47,13 +47,14 @@ def run(argv: list[str] | None = None) -> None:
     parser.add_argument("--max-reply-delay",
                         help="reply-join: bound the join state to replies within this delay, e.g. '2 days'")
     parser.add_argument("--state-partitions", type=int,
-                        help="state partitions of a new streaming query (default: cluster cores)")
+                        help="state partitions of a new streaming query (default: 16)")
     args = parser.parse_args(argv)
 
     spark = build_session(args.master, f"postwave-{args.job}", checkpoint_dir=args.checkpoint)
     ckpt = f"{args.checkpoint.rstrip('/')}/{args.job}"
 
     from postwave.streaming import jobs, sinks
+    from postwave.streaming.sources import parallel_reading
 
     if args.job in ("publish-json", "publish-delimited"):
         from postwave.plans import feed_jobs
@@ -63,9 +64,10 @@ def run(argv: list[str] | None = None) -> None:
                             brokers=args.brokers, folder=args.folder,
                             batch_size=args.batch_size, linger_ms=args.linger_ms)
         return
-    with jobs.state_width(spark, args.state_partitions):
-        query = _start_stream(spark, args, ckpt)
-    query.awaitTermination()
+    with parallel_reading(spark, args.readers):
+        with jobs.state_width(spark, args.state_partitions):
+            query = _start_stream(spark, args, ckpt)
+        query.awaitTermination()
 
 
 def _start_stream(spark, args, ckpt):
@@ -75,7 +77,7 @@ def _start_stream(spark, args, ckpt):
     if args.job == "language-windows":
         counts = jobs.language_window_counts(topic_stream(spark, _source(args, POST_TOPIC)),
                                              evict=args.mode != "complete")
-        query = jobs.with_trigger(sinks.print_table(counts, args.mode), f"{ckpt}/checkpoint",
+        query = jobs.with_trigger(sinks.print_table(counts, args.mode, f"{ckpt}/result"), f"{ckpt}/checkpoint",
                                   once=args.drain, interval="0 seconds").start()
     elif args.job == "windows-to-index":
         counts = jobs.language_window_counts(topic_stream(spark, _source(args, POST_TOPIC)), evict=False)
@@ -90,12 +92,9 @@ def _start_stream(spark, args, ckpt):
         texts = topic_stream(spark, _source(args, POST_TOPIC)).select(payload_text().alias("value"))
         query = jobs.with_trigger(sinks.print_on_workers(texts), f"{ckpt}/checkpoint", once=args.drain).start()
     elif args.job == "batch-views":
-        stream = topic_stream(spark, _source(args, POST_TOPIC))
-
-        def both(batch, batch_id):
-            jobs.show_english_users(batch, batch_id)
-            jobs.show_follower_counts(batch, batch_id)
-        query = jobs.each_batch(stream, both, f"{ckpt}/checkpoint", once=args.drain)
+        from postwave.plans.batch_views import flat_posts
+        posts = flat_posts(topic_stream(spark, _source(args, POST_TOPIC)))
+        query = jobs.each_batch(posts, jobs.batch_views_writer(ckpt), f"{ckpt}/checkpoint", once=args.drain)
     elif args.job in ("index-records", "reply-join"):
         from postwave.sources.tables import ZONE_OFFSETS, read_table
         from postwave.sources.zones import zone_lookup
@@ -107,7 +106,7 @@ def _start_stream(spark, args, ckpt):
             query = jobs.each_batch(stream, handle, f"{ckpt}/checkpoint", once=args.drain)
         else:
             pairs = jobs.reply_pairs_stream(stream, zones, args.max_reply_delay)
-            query = jobs.with_trigger(sinks.print_table(pairs, "append"), f"{ckpt}/checkpoint",
+            query = jobs.with_trigger(sinks.print_table(pairs, "append", f"{ckpt}/result"), f"{ckpt}/checkpoint",
                                       once=args.drain).start()
     return query
 

@@ -37,8 +37,11 @@ INDEX_RESOURCE = "tweets-time/output"
 # Largest epoch-millisecond value that still maps to a timestamp: 9999-12-31 23:59:59.999 UTC.
 MAX_EVENT_MILLIS = 253402300799999
 
-# Lookup tables are broadcast only when they hold at most this many rows and bytes.
 # State partitions of a stateful stream, kept for the life of its checkpoint.
 STATE_PARTITIONS = 16
+# Keys among which the offsets of one topic partition are dealt when copies are removed from a stream.
+OFFSET_LANES = 16
+
+# Lookup tables are broadcast only when they hold at most this many rows and bytes.
 BROADCAST_ROW_LIMIT = 100_000
 BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024

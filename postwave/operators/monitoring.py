@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +13,11 @@ from postwave.functions.times import event_time_from_millis, floor_to_minute
 from postwave.operators.dedup import distinct_records
 
 
-def intake_by_minute(records: DataFrame) -> DataFrame:
+def intake_by_minute(records: DataFrame, distinct: Callable[[DataFrame], DataFrame] = distinct_records) -> DataFrame:
     """Per minute of arrival: messages, posts, rejects, posts without event time and the
     newest event time.
 
-    Records are made distinct first; the per-minute sums then run as a partial
+    Records are made distinct first, by ``distinct`` (streams need their own way); the per-minute sums then run as a partial
     aggregation, so a burst minute costs one partial row per task.
     """
     post = decode_json(payload_text(F.col("value")), narrow_schema(["id", "timestamp_ms"]))
@@ -24,7 +26,7 @@ def intake_by_minute(records: DataFrame) -> DataFrame:
         floor_to_minute(F.col("timestamp")).alias("minute_start"),
         post.getField("id").isNotNull().alias("is_post"),
         event_time_from_millis(post.getField("timestamp_ms")).alias("event_time"))
-    rows = distinct_records(rows)
+    rows = distinct(rows)
     is_post = F.col("is_post").cast("bigint")
     return rows.groupBy("minute_start").agg(
         F.count(F.lit(1)).alias("messages"),

@@ -17,7 +17,7 @@ from postwave.operators.basic import (count_by, filter_contains, filter_greater_
                                       select_field)
 from postwave.operators.dedup import distinct_records, first_per_key
 from postwave.operators.lateness import behind_watermark
-from postwave.operators.monitoring import intake_by_minute, partition_progress
+from postwave.operators.monitoring import partition_progress
 from postwave.operators.posts import (clean_post_json, decode_records, flatten_post,
                                       post_event_time, with_reject_reason)
 from postwave.operators.tracking import matched_keywords, posts_per_keyword, suggested_keywords, tracked_rows
@@ -237,12 +237,6 @@ def late_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- monitoring
 
-def ingest_metrics_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per arrival minute: messages, posts, rejects, posts without event time and the
-    newest event time, for monitoring the intake."""
-    return intake_by_minute(post_records(spark, tables_dir))
-
-
 def topic_partition_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic partition: distinct records, offset range and arrival-time range,
     to check a restart for gaps and repeats."""
@@ -256,23 +250,6 @@ def _batch_start(ts_col: str = "timestamp"):
     return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(BATCH_INTERVAL_SECONDS)))
 
 
-def batch_english_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per 3-second batch, posts whose author language contains 'en'; stateless, so the
-    union over batches equals the whole-table filter."""
-    df = _distinct_fields(spark, tables_dir, {
-        "id": "id", "user_id": "user.id", "lang": "user.lang",
-        "followers_count": "user.followers_count", "text": "text"})
-    return filter_contains(df, "lang", "en")
-
-
-def batch_count_by_followers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages per follower count within each 3-second arrival batch."""
-    df = _decoded(spark, tables_dir, ["user.followers_count"], keep=["timestamp"])
-    rows = distinct_records(df.select(*RECORD_KEY, _batch_start().alias("batch_start"),
-                                      F.col("post.user.followers_count").alias("followers_count")))
-    return rows.groupBy("batch_start", "followers_count").agg(F.count(F.lit(1)).alias("n"))
-
-
 def batch_preview(spark: SparkSession, tables_dir: str, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``rows`` messages (by arrival) of each 3-second batch.
 

@@ -19,15 +19,8 @@ from postwave.functions.json_posts import payload_text
 from postwave.operators.basic import filter_contains
 from postwave.operators.posts import decode_records, post_event_time
 from postwave.operators.windows import sliding_count
-
-def distinct_deliveries(rows: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of the same record from a stream.
-
-    Every record key is remembered for the life of the query, so a partition that lags
-    behind the others by any time loses nothing. Kafka hands each offset out once and needs
-    no such step; a replayed file transport does.
-    """
-    return rows.dropDuplicates(RECORD_KEY)
+from postwave.session import settings
+from postwave.streaming.deliveries import distinct_deliveries
 
 
 def language_window_counts(records: DataFrame, evict: bool = True,
@@ -87,12 +80,8 @@ def state_width(spark, partitions: int | None = None):
     restored on leaving the block; running queries keep their width.
     """
     width = partitions or STATE_PARTITIONS
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(width))
-    try:
+    with settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
         yield width
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def with_trigger(writer: DataStreamWriter, checkpoint: str, once: bool = False,
@@ -135,16 +124,26 @@ def each_batch(stream: DataFrame, handle, checkpoint: str, once: bool = False,
     return with_trigger(stream.writeStream.foreachBatch(handle), checkpoint, once, interval).start()
 
 
-def show_english_users(batch: DataFrame, batch_id: int) -> None:
-    """Per batch, printed on the workers: the batch's posts whose author language contains 'en'."""
-    from postwave.plans.batch_views import english_users_of
-    english_users_of(batch).foreach(print)
+def batch_views_writer(folder: str):
+    """foreachBatch function: both views of a batch of decoded posts, each kept and shown.
 
+    The batch is decoded once. Its posts by English users go to ``folder/english_users`` and its
+    messages per follower count to ``folder/follower_counts``, both under the batch's number,
+    so a batch that is run again replaces its own results. Nothing is carried over between batches.
+    """
+    from postwave.plans.batch_views import english_users_of, follower_counts_of
 
-def show_follower_counts(batch: DataFrame, batch_id: int) -> None:
-    """Per batch, printed on the workers: messages per exact follower count, counted afresh in every batch."""
-    from postwave.plans.batch_views import follower_counts_of
-    follower_counts_of(batch).foreach(print)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        posts = batch.persist()
+        try:
+            for name, view in (("english_users", english_users_of(posts)), ("follower_counts", follower_counts_of(posts))):
+                path = f"{folder}/{name}/batch={batch_id}"
+                view.write.mode("overwrite").parquet(path)
+                batch.sparkSession.read.schema(view.schema).parquet(path).show()
+        finally:
+            posts.unpersist()
+
+    return handle
 
 
 # ---------------------------------------------------------------- delimited records
@@ -196,7 +195,8 @@ def reply_pairs_stream(records: DataFrame, zones: DataFrame,
         # Parsed first, so that the copy check moves five narrow fields instead of payloads.
         valid = valid_records(parse_records(records, zones, RECORD_KEY)).select(
             *RECORD_KEY, "tweetId", "userId", "inReplyToStatusId", "createdAt")
-        valid = distinct_deliveries(valid)
+        # The join remembers every record anyway, and Spark joins no stream with itself behind Python state.
+        valid = valid.dropDuplicates(RECORD_KEY)
         return reply_pairs(valid, valid)
     # One watermark, on the creation time, bounds both the copy removal (copies share
     # it) and the join state.
@@ -216,27 +216,6 @@ def reply_pairs_stream(records: DataFrame, zones: DataFrame,
 
 # ---------------------------------------------------------------- monitoring
 
-def intake_by_minute_stream(records: DataFrame) -> DataFrame:
-    """Per arrival minute: messages, posts, rejects, posts without event time and the
-    newest event time, updated as records arrive."""
-    from postwave.functions.json_posts import decode_json, narrow_schema
-    from postwave.functions.times import event_time_from_millis
-
-    post = decode_json(payload_text(F.col("value")), narrow_schema(["id", "timestamp_ms"]))
-    rows = records.select(*RECORD_KEY, "timestamp",
-                          post.getField("id").isNotNull().alias("is_post"),
-                          event_time_from_millis(post.getField("timestamp_ms")).alias("event_time"))
-    rows = distinct_deliveries(rows)
-    is_post = F.col("is_post").cast("bigint")
-    return (rows.groupBy(F.window("timestamp", "1 minute").alias("minute"))
-            .agg(F.count(F.lit(1)).alias("messages"), F.sum(is_post).alias("posts"),
-                 (F.count(F.lit(1)) - F.sum(is_post)).alias("rejects"),
-                 F.sum((F.col("is_post") & F.col("event_time").isNull()).cast("bigint")).alias("no_event_time"),
-                 F.max("event_time").alias("max_event_time"))
-            .select(F.col("minute.start").alias("minute_start"), "messages", "posts", "rejects",
-                    "no_event_time", "max_event_time"))
-
-
 def observe_intake(records: DataFrame, name: str = "intake") -> DataFrame:
     """Attach per-trigger intake metrics to a record stream: messages and payload bytes.
 
@@ -254,25 +233,3 @@ def trigger_progress(query: StreamingQuery) -> list[dict]:
              "processed_rows_per_second": p.get("processedRowsPerSecond"),
              "observed": p.get("observedMetrics", {})}
             for p in query.recentProgress]
-
-
-def print_progress(spark) -> None:
-    """Print input rows and processing rate of every trigger of every query."""
-    from pyspark.sql.streaming import StreamingQueryListener
-
-    class ProgressPrinter(StreamingQueryListener):
-        def onQueryStarted(self, event):
-            pass
-
-        def onQueryProgress(self, event):
-            p = event.progress
-            print(f"[{p.name or p.id}] batch {p.batchId}: {p.numInputRows} rows, "
-                  f"{p.inputRowsPerSecond:.1f} in/s, {p.processedRowsPerSecond:.1f} processed/s")
-
-        def onQueryIdle(self, event):
-            pass
-
-        def onQueryTerminated(self, event):
-            pass
-
-    spark.streams.addListener(ProgressPrinter())

@@ -6,12 +6,13 @@ import tempfile
 import time
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from postwave.config import ENVELOPE_DDL
 from postwave.streaming.jobs import await_finished, language_window_counts, with_trigger
-from postwave.streaming.sinks import index_writer, read_index, result_table_writer
-from postwave.streaming.sources import TopicSource, topic_stream
+from postwave.streaming.sinks import index_writer, read_index, read_result_table, result_table_writer
+from postwave.streaming.sources import TopicSource, parallel_reading, topic_stream
 
 DAY = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
@@ -64,6 +65,8 @@ def _run(spark, mode):
     await_finished(with_trigger(writer, f"{root}/checkpoint", once=True).start(), 300)
     if mode == "update":
         return _window_rows(read_index(spark, f"{root}/out"))
+    if mode == "complete":
+        return _window_rows(read_result_table(spark, f"{root}/out", counts.schema))
     return _window_rows(spark.read.parquet(f"{root}/out"))
 
 
@@ -156,10 +159,11 @@ def test_windows_count_partitions_that_lag_by_hours(spark, tmp_path):
         (rows.selectExpr("key", "value", "topic", "partition", "offset", "timestamp_seconds(t) AS timestamp", "timestampType")
          .coalesce(1).write.mode("append").parquet(folder))
     stream = topic_stream(spark, TopicSource(topics=["tweets"], folder=folder, files_per_trigger=1))
-    writer = language_window_counts(stream, evict=False).writeStream.outputMode("complete").foreachBatch(
+    windows = language_window_counts(stream, evict=False)
+    writer = windows.writeStream.outputMode("complete").foreachBatch(
         result_table_writer(str(tmp_path / "result")))
     await_finished(with_trigger(writer, str(tmp_path / "checkpoint"), once=True).start())
-    counts = [r["n"] for r in spark.read.parquet(str(tmp_path / "result")).collect()]
+    counts = [r["n"] for r in read_result_table(spark, str(tmp_path / "result"), windows.schema).collect()]
     assert sum(counts) in (30, 35, 40, 45) and set(counts) == {5}
 
 
@@ -170,3 +174,40 @@ def test_index_keeps_the_latest_delivery_whatever_batch_brings_it(spark, tmp_pat
     for batch, (version, text) in enumerate([(7, "newer"), (3, "older")]):
         write(spark.createDataFrame([(1, text, version)], f"id int, text string, {VERSION} int"), batch)
     assert [tuple(r) for r in read_index(spark, str(tmp_path)).collect()] == [(1, "newer")]
+
+
+def test_a_failed_write_leaves_the_result_table_before_it(spark, tmp_path):
+    path, rows = str(tmp_path / "result"), spark.range(3)
+    write = result_table_writer(path)
+    assert read_result_table(spark, path, rows.schema).count() == 0
+    for version in range(4):
+        write(spark.range(version), version)
+    with pytest.raises(Exception):
+        write(spark.range(9).selectExpr("raise_error('broken off') AS id"), 4)
+    assert read_result_table(spark, path, rows.schema).count() == 3
+    assert sorted(f.name for f in (tmp_path / "result").iterdir() if (f / "_SUCCESS").exists()) == ["version=2", "version=3"]
+
+
+def test_accounts_from_two_streams_equal_those_of_the_tables(spark):
+    from postwave.operators.accounts import account_directory, account_sightings
+    from postwave.plans import stream_jobs
+    from postwave.sources.tables import read_table
+    from postwave.sources.zones import zone_lookup
+    from tests.compare import spark_rows
+    from tests.conftest import tables
+
+    posts, records, zones = (read_table(spark, tables("odd"), name) for name in ("post_messages", "record_messages", "zone_offsets"))
+    expected = account_directory(account_sightings(posts, records, zone_lookup(zones)))
+    assert spark_rows(stream_jobs.account_directory(spark, tables("odd"))) == spark_rows(expected)
+
+
+def test_files_are_split_among_readers_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("CAST(null AS BINARY) AS key", "CAST(CAST(id AS STRING) AS BINARY) AS value", "'tweets' AS topic",
+                                        "0 AS partition", "id AS offset", "now() AS timestamp", "0 AS timestampType")
+    rows.coalesce(1).write.parquet(str(tmp_path / "topic"))
+    tasks = []
+    stream = topic_stream(spark, TopicSource(folder=str(tmp_path / "topic"), readers=5))
+    writer = stream.writeStream.foreachBatch(lambda batch, _: tasks.append((batch.rdd.getNumPartitions(), batch.count())))
+    with parallel_reading(spark, 5):
+        await_finished(with_trigger(writer, str(tmp_path / "checkpoint"), once=True).start())
+    assert tasks[0][0] >= 5 and tasks[0][1] == 1000
