@@ -1,8 +1,8 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams.
 
 The model is a matrix of log-probabilities with one row per n-gram bucket and one column per
-language. Its size is fixed by the number of buckets and languages, so it is sent to every
-task. It is fitted on a bounded number of labelled documents per language.
+language. Its size is fixed by the number of buckets and languages, so it is broadcast. Texts are
+scored in batches, as sparse rows of n-gram counts. The model is fitted on a bounded number of labelled documents per language.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwave.llm.words import mix
@@ -23,24 +23,56 @@ NGRAMS = (1, 2, 3)
 BUCKETS = 1 << 15
 #: Labelled documents per language that a model is fitted on, about.
 FIT_DOCUMENTS = 2000
-#: Characters of text whose n-grams are looked up at once.
+#: Characters whose n-grams are counted at once.
 BLOCK = 1 << 18
 _PLACES = mix(np.arange(max(NGRAMS))) | np.uint64(1)
+_BETWEEN_WORDS = re.compile(r"[\W\d_]+")
 
 
-def ngram_buckets(text: str) -> Iterator[np.ndarray]:
-    """Buckets of the n-grams of a lower-cased text in which other runs than letters are one space.
+def _pieces(texts: Iterable[str]) -> Iterator[tuple[int, str, int]]:
+    """(row, piece, starts) of lower-cased texts in which other runs than letters are one space.
 
-    A long text gives several arrays; n-grams across their borders are left out.
+    N-grams begin at the first ``starts`` characters of a piece; those after them belong to the next one.
     """
-    for at in range(0, len(text), BLOCK):
-        words = " ".join(["", *re.findall(r"[^\W\d_]+", text[at:at + BLOCK].lower()), ""])
-        codes = mix(np.frombuffer(words.encode("utf-32-le", "surrogatepass"), np.uint32))
-        total = np.zeros(len(codes), np.uint64)
-        for n in range(max(NGRAMS)):
-            total = total[:len(codes) - n] + codes[n:] * _PLACES[n]
-            if n + 1 in NGRAMS and len(total):
-                yield (mix(total) % np.uint64(BUCKETS)).astype(np.int32)
+    for row, text in enumerate(texts):
+        words = f" {_BETWEEN_WORDS.sub(' ', text.lower()).strip()} "
+        for at in range(0, len(words), BLOCK):
+            yield row, words[at:at + BLOCK + max(NGRAMS) - 1], min(BLOCK, len(words) - at)
+
+
+def ngram_counts(texts: Iterable[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """How often the n-grams of each text fall into each bucket: (row, bucket, count), sorted, for batches of texts.
+
+    A long text can have counts in several batches.
+    """
+    batch, size = [], 0
+    for piece in _pieces(texts):
+        batch.append(piece)
+        size += len(piece[1])
+        if size >= BLOCK:
+            yield _counted(batch)
+            batch, size = [], 0
+    if batch:
+        yield _counted(batch)
+
+
+def _counted(pieces: list[tuple[int, str, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    rows, parts, starts = zip(*pieces, strict=True)
+    codes = mix(np.frombuffer("".join(parts).encode("utf-32-le", "surrogatepass"), np.uint32))
+    sizes = np.array([len(x) for x in parts])
+    ends = np.cumsum(sizes)
+    positions = np.arange(len(codes))
+    begins = positions < np.repeat(ends - sizes + starts, sizes)
+    left = np.repeat(ends, sizes) - positions
+    first_keys = np.repeat(np.array(rows, np.int64) * BUCKETS, sizes)
+    total, keys = np.zeros(len(codes), np.uint64), []
+    for n in range(max(NGRAMS)):
+        total[:len(codes) - n] += codes[n:] * _PLACES[n]
+        if n + 1 in NGRAMS:
+            whole = begins & (left > n)
+            keys.append(first_keys[whole] + (mix(total[whole]) % np.uint64(BUCKETS)).astype(np.int64))
+    found, counts = np.unique(np.concatenate(keys), return_counts=True)
+    return found // BUCKETS, found % BUCKETS, counts
 
 
 @dataclass(frozen=True)
@@ -50,24 +82,26 @@ class LanguageModel:
     languages: list[str]
     weights: np.ndarray
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its probability; ``und`` and 0.0 for a text without letters."""
-        if not text or not self.languages or not any(map(str.isalpha, text)):
-            return UNDETERMINED, 0.0
-        total, count = self.weights[-1].astype(float), 0
-        for buckets in ngram_buckets(text):
-            seen, times = np.unique(buckets, return_counts=True) if len(buckets) > 4096 else (buckets, None)
-            rows = self.weights[seen]
-            total = total + (rows.sum(axis=0) if times is None else times @ rows)
-            count += len(buckets)
-        odds = np.exp(total - total.max())
-        best = int(np.argmax(total))
-        return self.languages[best], float(odds[best] / odds.sum())
+    def predict(self, texts: Iterable[str | None]) -> pd.DataFrame:
+        """The likeliest language of each text (lang) and its probability (score); ``und`` and 0.0 without letters."""
+        texts = [x if x and self.languages and any(map(str.isalpha, x)) else "" for x in texts]
+        found = pd.DataFrame({"lang": [UNDETERMINED] * len(texts), "score": 0.0})
+        known = np.flatnonzero([bool(x) for x in texts])
+        totals = np.tile(self.weights[-1].astype(float), (len(known), 1))
+        for rows, buckets, counts in ngram_counts(texts[x] for x in known):
+            first = np.flatnonzero(np.diff(rows, prepend=-1))
+            totals[rows[first]] += np.add.reduceat(self.weights[buckets] * counts[:, None], first)
+        if len(known):
+            odds = np.exp(totals - totals.max(axis=1, keepdims=True))
+            found.loc[known, "lang"] = np.array(self.languages, object)[totals.argmax(axis=1)]
+            found.loc[known, "score"] = odds.max(axis=1) / odds.sum(axis=1)
+        return found
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
                   documents: int = FIT_DOCUMENTS) -> LanguageModel:
-    """Fit a model on about ``documents`` documents of each language, chosen by a hash of their ids.
+    """Fit a model on about ``documents`` documents of each language, chosen by a hash of their ids
+    (of their texts where they have none).
 
     Rows without a text or a language are not used. Without labelled rows the model knows no
     language and predicts ``und``.
@@ -78,15 +112,16 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", d
     if not sizes:
         return LanguageModel([], np.zeros((BUCKETS + 1, 0), np.float32))
     share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, documents / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    key = F.xxhash64("id", F.when(F.col("id").isNull(), F.col("text")))
+    chosen = rows.where(F.pmod(key, F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: dict[str, np.ndarray] = {}
         for batch in batches:
-            for name, value in zip(batch["lang"], batch["text"], strict=True):
+            for name, texts in batch.groupby("lang")["text"]:
                 own = counts.setdefault(name, np.zeros(BUCKETS, np.int64))
-                for buckets in ngram_buckets(value):
-                    own += np.bincount(buckets, minlength=BUCKETS)
+                for _, buckets, times in ngram_counts(texts):
+                    np.add.at(own, buckets, times)
         yield pd.DataFrame({"lang": list(counts), "counts": [x.tobytes() for x in counts.values()]})
 
     languages = sorted(sizes)
@@ -100,10 +135,11 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", d
 
 def language(text: Column | str, model: LanguageModel) -> Column:
     """Struct of the predicted language (lang) and its probability (score) of a text column."""
+    shared = SparkSession.active().sparkContext.broadcast(model)
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.predict(x) for x in texts], columns=["lang", "score"])
+        return shared.value.predict(texts)
 
     return predict(text)
 
