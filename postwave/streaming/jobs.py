@@ -104,13 +104,13 @@ def await_finished(query: StreamingQuery, timeout_seconds: float = 3600) -> None
 
 
 def stop_after_batches(query: StreamingQuery, batches: int, timeout_seconds: float = 600) -> None:
-    """Stop a running query once it has completed at least ``batches`` micro-batches."""
+    """Stop a running query once it has completed at least ``batches`` micro-batches, or waits for new data."""
     deadline = time.monotonic() + timeout_seconds
     while time.monotonic() < deadline:
         if query.exception() is not None:
             raise RuntimeError(f"stream failed: {query.exception()}")
         done = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-        if len(done) >= batches or not query.isActive:
+        if len(done) >= batches or not query.isActive or query.status["message"] == "Waiting for data to arrive":
             break
         time.sleep(0.2)
     query.stop()
