@@ -1,4 +1,4 @@
-"""Phrases whose words keep company: candidates in double-array tries, counted in whole corpora.
+"""Phrases whose words keep company: candidates in tries, counted in whole corpora.
 
 Texts are cut at punctuation and line ends into pieces and those at spaces and tabs into words;
 A-Z count as a-z. Every language is counted for itself. A phrase of two to five words is a
@@ -6,21 +6,21 @@ candidate if it occurs often enough. It scores by how much more often it occurs
 parts would meet by chance, at the cut where that is least.
 
 Frequent words get numbers, and texts become arrays of these. A phrase can only be frequent if
-the phrases one word shorter in it are, so longer candidates are found where two shorter ones
-overlap. All candidates are then laid out as tries in arrays, which are broadcast. In each task
-all text positions step through a trie together, one word further at a time, and the states at
-which phrases end are counted.
+the phrases one word shorter in it are, so these are laid out as tries in arrays, which are
+broadcast. In each task all text positions step through a trie together, one word further at a
+time. The state that a position reaches and the word after it stand for a longer phrase. Tasks
+send how often they met each as arrays, dealt out by phrase, and the sums tell which are frequent.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,10 +33,12 @@ RESULTS = 2000
 UNKNOWN_LANGUAGE = "und"
 #: Most words or phrases that are broadcast at once; more are taken in several passes.
 BLOCK_WORDS = BLOCK_PHRASES = 4_000_000
-#: Phrases whose counts travel together.
-PART = 8192
 #: Words handled at once in a task.
-STRETCH = 2_000_000
+STRETCH = 1 << 19
+#: Different phrases that a task gathers before it sends their counts.
+GATHERED = 1 << 21
+#: Words of the corpus for each part into which phrases are dealt.
+PART_WORDS = 1 << 20
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -44,6 +46,10 @@ _BREAKS = np.isin(_BYTES, list(b".,;:!?\n\x0b\x0c\r"))
 _WORD_BYTES = ~_BREAKS & ~np.isin(_BYTES, list(b" \t"))
 #: Word hashes have this bit until a number takes their place; numbers are smaller.
 _HASH_BIT = np.uint64(1 << 63)
+_WORD_BITS = np.uint64(32)
+#: Multiplied by an odd number, phrases are spread evenly; its inverse leads back.
+_SPREAD = 0x9E3779B97F4A7C15
+_BACK = pow(_SPREAD, -1, 1 << 64)
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -145,92 +151,81 @@ def _phrases(numbers: np.ndarray) -> pa.Array:
 
 @dataclass
 class Trie:
-    """Phrases as states in arrays: ``base[state] + word`` is the next state if its ``owner`` is ``state``.
+    """Phrases as numbered states: a state follows from another one by a word.
 
-    The first state is 0. ``ends`` has the state at which each of ``phrases`` ends. All phrases
-    that begin with one of the ``first_words``, from the first to before the second number, are in it.
+    The first state is 0. ``owner`` has the edge to each state, the state before it and the word
+    in one number; ``slots`` is a hash table of the states by these edges. ``ends`` has the state
+    at which each phrase ends. All phrases that begin with one of the ``first_words``, from the
+    first to before the second number, are in it.
     """
 
-    base: np.ndarray
     owner: np.ndarray
-    phrases: pa.Array
+    slots: np.ndarray
     ends: np.ndarray
     first_words: tuple[int, int]
 
+    def follow(self, edges: np.ndarray) -> np.ndarray:
+        """The states that edges lead to, 0 for edges that do not exist."""
+        slots = _first_slots(edges, len(self.slots))
+        states = self.slots[slots]
+        going = np.flatnonzero((states > 0) & (self.owner[states] != edges))
+        while len(going):
+            slots[going] = (slots[going] + 1) % len(self.slots)
+            states[going] = self.slots[slots[going]]
+            going = going[(states[going] > 0) & (self.owner[states[going]] != edges[going])]
+        return states
+
     def steps(self, words: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For 1, 2, ... words: the positions at which so many words of a phrase stand, and the states after them."""
         positions, states = np.arange(len(words)), np.zeros(len(words), np.int64)
-        padded = np.append(words.astype(np.int64), np.zeros(longest, np.int64))
+        padded = np.append(words, np.zeros(longest, np.uint64))
         for step in range(longest):
             following = padded[positions + step]
-            reached = self.base[states] + following
-            going = (following > 0) & (self.owner.take(reached, mode="clip") == states)
-            positions, states = positions[going], reached[going]
+            going = following > 0
+            positions = positions[going]
+            states = self.follow(_edges(states[going], following[going]))
+            positions, states = positions[states > 0], states[states > 0]
             yield positions, states
 
+    def spell(self, edges: np.ndarray, length: int) -> np.ndarray:
+        """The word numbers of phrases of ``length`` words, given the edges with which they end."""
+        words = np.empty((len(edges), length), np.uint64)
+        for place in reversed(range(length)):
+            words[:, place] = edges & np.uint64(0xFFFFFFFF)
+            edges = self.owner[edges >> _WORD_BITS]
+        return words
+
+
+def _edges(states: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return states.astype(np.uint64) << _WORD_BITS | words
+
+
+def _first_slots(edges: np.ndarray, size: int) -> np.ndarray:
+    """Where to look first for edges in a hash table whose size is a power of two."""
+    return (edges * np.uint64(_SPREAD) >> np.uint64(65 - size.bit_length())).astype(np.int64)
+
 
 def build_trie(phrases: pa.Array, first_words: tuple[int, int] = (0, 1 << 32)) -> Trie:
     """Lay phrases, binary values of four bytes a word, out as a trie."""
     bounds = np.frombuffer(phrases.buffers()[1], np.int32)[phrases.offset:phrases.offset + len(phrases) + 1] // 4
-    sizes, numbers = np.diff(bounds), np.frombuffer(phrases.buffers()[2], ">u4").astype(np.int64)
-    words = np.zeros((len(phrases), max(sizes, default=1)), np.int64)
-    for place in range(words.shape[1]):
-        words[sizes > place, place] = numbers[bounds[:-1][sizes > place] + place]
-    order = np.lexsort(words.T[::-1])
-    words = words[order]
-    # Slots 0 and the last stay free of words: the first is the root, the last stands for all beyond.
-    taken = np.zeros(words.max(initial=0) + 2, bool)
-    taken[0] = True
-    base, owner = np.zeros(len(taken), np.int64), np.full(len(taken), -1)
-    states, new = np.zeros(len(words), np.int64), np.arange(len(words)) == 0
-    for place in range(words.shape[1]):
-        new[1:] |= words[1:, place] != words[:-1, place]
-        edges = np.flatnonzero(new & (words[:, place] > 0))
-        parents, following = states[edges], words[edges, place]
-        groups = np.append(np.flatnonzero(np.diff(parents, prepend=-1)), len(edges))
-        bases, taken = _placed(np.split(following, groups[1:-1]), taken) if place else (np.zeros(1, np.int64), taken)
-        grown = len(taken) - len(base)
-        base, owner = np.append(base, np.zeros(grown, np.int64)), np.append(owner, np.full(grown, -1))
-        base[parents[groups[:-1]]] = bases
-        reached = base[parents] + following
-        taken[reached], owner[reached] = True, parents
-        # All phrases with the same first words share a state.
-        inside = words[:, place] > 0
-        states[inside] = reached[np.cumsum(new & inside)[inside] - 1]
-    ends = np.empty(len(words), np.int64)
-    ends[order] = states
-    return Trie(base, owner, phrases, ends, first_words)
-
-
-def _placed(children: list[np.ndarray], taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A base for each set of words such that no two words share a slot, and the slots with room for all."""
-    sizes = np.array([len(x) for x in children])
-    bases = np.zeros(len(children), np.int64)
-    window, most_windows = 4096, 64
-    for group in np.argsort(-sizes, kind="stable")[:int((sizes > 1).sum())]:
-        steps = children[group] - children[group][0]
-        start = int(np.argmin(taken)) if not taken.all() else len(taken)
-        for attempt in range(most_windows + 1):
-            if attempt == most_windows:
-                start = len(taken)
-            if len(taken) < start + steps[-1] + window + 1:
-                taken = np.append(taken, np.zeros(start + steps[-1] + window + 1 - len(taken), bool))
-            free = ~taken[start:start + window]
-            for step in steps[1:]:
-                if not free.any():
-                    break
-                free &= ~taken[start + step:start + step + window]
-            if free.any():
-                start += int(np.argmax(free))
-                break
-            start += window
-        bases[group] = start - children[group][0]
-        taken[start + steps] = True
-    single = np.flatnonzero(sizes == 1)
-    taken = np.append(taken, np.zeros(max(0, len(single) - int((~taken).sum())) + 1, bool))
-    slots = np.flatnonzero(~taken)[:len(single)]
-    bases[single] = slots - np.array([children[x][0] for x in single], np.int64)
-    return bases, np.append(taken, np.zeros(1, bool))
+    sizes, numbers = np.diff(bounds), np.frombuffer(phrases.buffers()[2] or b"", ">u4")
+    ends, owner, states = np.zeros(len(phrases), np.int64), [np.zeros(1, np.uint64)], 1
+    for place in range(max(sizes, default=0)):
+        longer = np.flatnonzero(sizes > place)
+        edges, which = np.unique(_edges(ends[longer], numbers[bounds[longer] + place].astype(np.uint64)), return_inverse=True)
+        ends[longer] = states + which
+        owner.append(edges)
+        states += len(edges)
+    owner = np.concatenate(owner)
+    slots = np.zeros(1 << (2 * states).bit_length(), np.int32)
+    waiting = np.arange(1, states, dtype=np.int32)
+    at = _first_slots(owner[1:], len(slots))
+    while len(waiting):
+        free = slots[at] == 0
+        slots[at[free]] = waiting[free]
+        left = slots[at] != waiting
+        waiting, at = waiting[left], (at[left] + 1) % len(slots)
+    return Trie(owner, slots, ends, first_words)
 
 
 def _tries(phrases: DataFrame) -> Iterator[Trie]:
@@ -244,75 +239,83 @@ def _tries(phrases: DataFrame) -> Iterator[Trie]:
         yield build_trie(pa.concat_arrays([x.cast(pa.binary()) for x in own.chunks]) if len(own) else pa.array([], pa.binary()), (low, high))
 
 
-def _seen(texts: DataFrame, find: Callable[[Batches], Iterator[pa.RecordBatch]]) -> DataFrame:
-    return texts.mapInArrow(find, "phrase binary, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+def _summed(edges: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different edges in ascending order, and the sums of their counts."""
+    order = np.argsort(edges)
+    edges, counts = edges[order], counts[order]
+    first = np.flatnonzero(np.append(True, edges[1:] != edges[:-1])[:len(edges)])
+    return edges[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _pairs(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """(phrase, n) of neighbouring frequent words."""
-    for batch in batches:
-        for words, _ in _stretches(batch):
-            both = (words[:-1] > 0) & (words[1:] > 0)
-            pairs, counts = np.unique(words[:-1][both] << np.uint64(32) | words[1:][both], return_counts=True)
-            yield pa.RecordBatch.from_arrays([_phrases(pairs.astype(">u8").view(">u4").reshape(-1, 2)), pa.array(counts)], ["phrase", "n"])
+def _frequent(texts: DataFrame, find: Callable[[np.ndarray], np.ndarray], spell: Callable[[np.ndarray], np.ndarray],
+              least: int, parts: int) -> DataFrame:
+    """(phrase, n) of phrases that occur ``least`` times.
 
+    ``find`` gives an edge for each phrase in a stretch of words, and ``spell`` the words of edges.
+    """
+    cuts = np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
 
-def _extended(texts: DataFrame, trie: Trie, length: int) -> DataFrame:
-    """(phrase, n) of phrases of ``length`` words whose first and last words but one are frequent phrases."""
-    shared = texts.sparkSession.sparkContext.broadcast(trie)
+    def send(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        edges, counts = _summed(*map(np.concatenate, zip(*found, strict=True)))
+        bounds = [0, *np.searchsorted(edges, cuts).tolist(), len(edges)]
+        rows = [(part, edges[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes())
+                for part, (a, b) in enumerate(itertools.pairwise(bounds)) if b > a]
+        return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))],
+                                          ["part", "edges", "counts"])
 
-    def find(batches: Batches) -> Iterator[pa.RecordBatch]:
-        low, high = shared.value.first_words
+    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
             for words, _ in _stretches(batch):
-                *_, (positions, states) = shared.value.steps(words, length - 1)
-                # Phrases that begin with words of other tries are not known here and may be frequent.
-                begun = np.append((words > 0) & ((words < low) | (words >= high)), False)
-                begun[positions] = True
-                padded = np.append(words, np.zeros(length, np.uint64))
-                going = begun[positions + 1] & (padded[positions + length - 1] > 0)
-                positions, states = positions[going], states[going]
-                _, first, counts = np.unique(states.astype(np.uint64) << np.uint64(32) | padded[positions + length - 1],
-                                             return_index=True, return_counts=True)
-                phrases = _phrases(padded[positions[first][:, None] + np.arange(length)])
-                yield pa.RecordBatch.from_arrays([phrases, pa.array(counts)], ["phrase", "n"])
+                edges, counts = np.unique(find(words) * np.uint64(_SPREAD), return_counts=True)
+                if len(edges):
+                    found.append((edges, counts))
+                    size += len(edges)
+                if size >= GATHERED:
+                    yield send(found)
+                    found, size = [], 0
+        if found:
+            yield send(found)
 
-    return _seen(texts, find)
+    def add(rows: pa.Table) -> pa.Table:
+        edges, counts = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows[name]])
+                         for name, kind in (("edges", np.uint64), ("counts", np.uint32)))
+        edges, counts = _summed(edges, counts.astype(np.int64))
+        often = counts >= least
+        return pa.table({"phrase": _phrases(spell(edges[often] * np.uint64(_BACK))), "n": counts[often]})
 
+    return (texts.mapInArrow(count, "part long, edges binary, counts binary")
+            .groupBy("part").applyInArrow(add, "phrase binary, n long"))
 
-def _added(rows: pa.Table) -> np.ndarray:
-    return np.sum([np.frombuffer(x.as_buffer(), np.int64) for x in rows["sums"]], axis=0)
 
+def _pairs(texts: DataFrame, least: int, parts: int) -> DataFrame:
+    """(phrase, n) of frequent pairs of neighbouring words."""
 
-def _counted(texts: DataFrame, trie: Trie, longest: int) -> DataFrame:
-    """(phrase, n): how often each phrase of the trie occurs.
+    def find(words: np.ndarray) -> np.ndarray:
+        both = (words[:-1] > 0) & (words[1:] > 0)
+        return _edges(words[:-1][both], words[1:][both])
 
-    Each task sends its sums as arrays for PART phrases at a time; these are added up in two steps.
-    """
-    shared = texts.sparkSession.sparkContext.broadcast(trie)
+    def spell(edges: np.ndarray) -> np.ndarray:
+        return np.stack([edges >> _WORD_BITS, edges & np.uint64(0xFFFFFFFF)], 1)
 
-    def count(batches: Batches) -> Iterator[pa.RecordBatch]:
-        own = shared.value
-        sums = np.zeros(len(own.owner), np.int64)
-        for batch in batches:
-            for words, _ in _stretches(batch):
-                for _, states in own.steps(words, longest):
-                    sums += np.bincount(states, minlength=len(sums))
-        parts = range(0, len(own.ends), PART)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(parts, pa.int64()), pa.array([TaskContext.get().partitionId()] * len(parts), pa.int64()),
-             pa.array([sums[own.ends[part:part + PART]].tobytes() for part in parts], pa.binary())], ["part", "shard", "sums"])
+    return _frequent(texts, find, spell, least, parts)
 
-    def add(rows: pa.Table) -> pa.Table:
-        return rows.slice(0, 1).set_column(2, "sums", pa.array([_added(rows).tobytes()], pa.binary()))
 
-    def name(rows: pa.Table) -> pa.Table:
-        return pa.table({"phrase": shared.value.phrases.slice(rows["part"][0].as_py(), PART), "n": _added(rows)})
+def _extended(texts: DataFrame, trie: Trie, length: int, least: int, parts: int) -> DataFrame:
+    """(phrase, n) of frequent phrases of ``length`` words that begin with a phrase of the trie."""
+    shared = texts.sparkSession.sparkContext.broadcast(trie)
+
+    def find(words: np.ndarray) -> np.ndarray:
+        low, high = shared.value.first_words
+        *_, (positions, states) = shared.value.steps(words, length - 1)
+        # Phrases that begin with words of other tries are not known here and may be frequent.
+        begun = np.append((words > 0) & ((words < low) | (words >= high)), False)
+        begun[positions] = True
+        last = np.append(words, np.zeros(length, np.uint64))[positions + length - 1]
+        going = begun[positions + 1] & (last > 0)
+        return _edges(states[going], last[going])
 
-    schema = "part long, shard long, sums binary"
-    shards = texts.mapInArrow(count, schema)
-    return (shards.groupBy("part", F.col("shard") % 64).applyInArrow(add, schema)
-            .groupBy("part").applyInArrow(name, "phrase binary, n long"))
+    return _frequent(texts, find, lambda edges: shared.value.spell(edges, length), least, parts)
 
 
 def _union(tables: Iterable[DataFrame]) -> DataFrame:
@@ -380,12 +383,13 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     counted = stored(own.mapInArrow(_count_words, "lang string, word string, n long").groupBy("lang", "word").agg(F.sum("n").alias("n")),
                      "collocation_counts")
     totals = counted.groupBy("lang").agg(F.sum("n").alias("n"))
+    parts = 1 + (totals.agg(F.sum("n")).first()[0] or 0) // PART_WORDS
     texts, words = _numbered(own, counted.where(F.col("n") >= least))
-    candidates = [stored(_seen(texts, _pairs).where(F.col("n") >= least), "collocation_pairs")]
+    candidates = [stored(_pairs(texts, least, parts), "collocation_pairs")]
     for length in range(3, longest + 1):
-        longer = [_extended(texts, trie, length).where(F.col("n") >= least) for trie in _tries(candidates[-1])]
+        longer = [_extended(texts, trie, length, least, parts) for trie in _tries(candidates[-1])]
         candidates.append(stored(_union(longer), "collocation_phrases"))
-    counts = stored(_union(_counted(texts, trie, longest) for trie in _tries(_union(candidates))), "collocation_candidates")
+    counts = _union(candidates)
     # A phrase that a longer one always contains also has such a one with just one more word.
     around = counts.where(F.length("phrase") > 8)
     inner = [around.select(F.expr(part).alias("phrase"), "n") for part in ("substring(phrase, 5)", "substring(phrase, 1, length(phrase) - 4)")]

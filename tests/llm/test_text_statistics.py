@@ -6,6 +6,7 @@ All texts and queries are made up for these tests.
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -155,3 +156,13 @@ def test_trie_counts_exactly_its_phrases():
     sums = sum(np.bincount(states, minlength=len(trie.owner)) for _, states in trie.steps(text, 3))
     counts = [sum(tuple(text[i:i + len(p)].tolist()) == p for i in range(len(text))) for p in phrases]
     assert sums[trie.ends].tolist() == counts
+
+
+def test_tries_of_many_phrases_are_laid_out_in_little_time():
+    words = np.random.default_rng(4).zipf(1.15, (600_000, 2)).clip(max=300_000)
+    phrases = np.unique(words, axis=0).astype(">u4")
+    began = time.process_time()
+    trie = collocations.build_trie(pa.array([x.tobytes() for x in phrases], pa.binary()))
+    assert time.process_time() - began < 5
+    assert len(np.unique(trie.ends)) == len(phrases) > 200_000
+    assert trie.spell(trie.owner[trie.ends], 2).tolist() == phrases.tolist()
