@@ -247,12 +247,8 @@ def _summed(edges: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return edges[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def _frequent(texts: DataFrame, find: Callable[[np.ndarray], np.ndarray], spell: Callable[[np.ndarray], np.ndarray],
-              least: int, parts: int) -> DataFrame:
-    """(phrase, n) of phrases that occur ``least`` times.
-
-    ``find`` gives an edge for each phrase in a stretch of words, and ``spell`` the words of edges.
-    """
+def _sent_counts(texts: DataFrame, find: Callable[[np.ndarray], np.ndarray], parts: int) -> DataFrame:
+    """(part, edges, counts): how often tasks met each edge that ``find`` gives for a stretch of words."""
     cuts = np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
 
     def send(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -277,6 +273,16 @@ def _frequent(texts: DataFrame, find: Callable[[np.ndarray], np.ndarray], spell:
         if found:
             yield send(found)
 
+    return texts.mapInArrow(count, "part long, edges binary, counts binary")
+
+
+def _frequent(texts: DataFrame, find: Callable[[np.ndarray], np.ndarray], spell: Callable[[np.ndarray], np.ndarray],
+              least: int, parts: int) -> DataFrame:
+    """(phrase, n) of phrases that occur ``least`` times.
+
+    ``find`` gives an edge for each phrase in a stretch of words, and ``spell`` the words of edges.
+    """
+
     def add(rows: pa.Table) -> pa.Table:
         edges, counts = (np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows[name]])
                          for name, kind in (("edges", np.uint64), ("counts", np.uint32)))
@@ -284,21 +290,21 @@ def _frequent(texts: DataFrame, find: Callable[[np.ndarray], np.ndarray], spell:
         often = counts >= least
         return pa.table({"phrase": _phrases(spell(edges[often] * np.uint64(_BACK))), "n": counts[often]})
 
-    return (texts.mapInArrow(count, "part long, edges binary, counts binary")
-            .groupBy("part").applyInArrow(add, "phrase binary, n long"))
+    return _sent_counts(texts, find, parts).groupBy("part").applyInArrow(add, "phrase binary, n long")
+
+
+def _neighbours(words: np.ndarray) -> np.ndarray:
+    both = (words[:-1] > 0) & (words[1:] > 0)
+    return _edges(words[:-1][both], words[1:][both])
 
 
 def _pairs(texts: DataFrame, least: int, parts: int) -> DataFrame:
     """(phrase, n) of frequent pairs of neighbouring words."""
 
-    def find(words: np.ndarray) -> np.ndarray:
-        both = (words[:-1] > 0) & (words[1:] > 0)
-        return _edges(words[:-1][both], words[1:][both])
-
     def spell(edges: np.ndarray) -> np.ndarray:
         return np.stack([edges >> _WORD_BITS, edges & np.uint64(0xFFFFFFFF)], 1)
 
-    return _frequent(texts, find, spell, least, parts)
+    return _frequent(texts, _neighbours, spell, least, parts)
 
 
 def _extended(texts: DataFrame, trie: Trie, length: int, least: int, parts: int) -> DataFrame:

@@ -166,3 +166,15 @@ def test_tries_of_many_phrases_are_laid_out_in_little_time():
     assert time.process_time() - began < 5
     assert len(np.unique(trie.ends)) == len(phrases) > 200_000
     assert trie.spell(trie.owner[trie.ends], 2).tolist() == phrases.tolist()
+
+
+def test_tasks_send_counts_of_many_phrases_in_few_rows(spark):
+    texts = [np.random.default_rng(seed).integers(0, 60, 3000).astype(np.uint64) for seed in range(6)]
+    table = spark.createDataFrame([(x.tobytes(),) for x in texts], "words binary").repartition(3)
+    # Texts end with a 0, so that no pair crosses two of them.
+    table = table.selectExpr("words || X'0000000000000000' AS words")
+    want = Counter(pair for x in texts for pair in zip(x[:-1].tolist(), x[1:].tolist()) if all(pair))
+    found = collocations._pairs(table, 5, 4).collect()
+    assert {tuple(np.frombuffer(x.phrase, ">u4").tolist()): x.n for x in found} == {k: n for k, n in want.items() if n >= 5}
+    sent = collocations._sent_counts(table, collocations._neighbours, 4)
+    assert sent.count() <= 3 * 4 < len(want)
