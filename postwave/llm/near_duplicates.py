@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postwave.llm.words import mix, shingle_hashes, slices
+from postwave.session import settings
 
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
@@ -23,6 +24,8 @@ BANDS, ROWS = 24, 5
 SMALL_BUCKET = 16
 #: Shingles are counted in a table of 2 ** COUNT_BITS sums, whatever their number.
 COUNT_BITS = 18
+#: Rows that Python workers get at once. Spark's usual 10,000 pairs of long texts take hundreds of megabytes.
+BATCH_ROWS = 1000
 
 
 def weighted_shingles(hashes: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -235,6 +238,17 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, doc_id: str = "d
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).withColumn(
         "copy_key", F.when(blank, F.col("doc_id").cast("string").cast("binary"))
         .otherwise(F.unhex(F.md5(F.col("text").cast("binary")))))
+    with settings(docs.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(BATCH_ROWS)}):
+        texts, labels = _labelled(rows, least)
+    groups = (texts.select("copy_key", "id").join(labels, "id", "left")
+              .select("copy_key", F.coalesce("label", "id").alias("group_id")))
+    return (rows.select("doc_id", "copy_key").join(groups, "copy_key", "left")
+            .select("doc_id", "group_id", F.coalesce(F.col("doc_id") == F.col("group_id"), F.col("group_id").isNull())
+                    .alias("keep")))
+
+
+def _labelled(rows: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Different texts (copy_key, id, keys) of rows (doc_id, text, copy_key), and the group (id, label) of those compared."""
     texts = (rows.select("doc_id", "copy_key", band_keys("text").alias("keys")).groupBy("copy_key")
              .agg(F.min("doc_id").alias("id"), F.first("keys").alias("keys")))
     texts = texts.checkpoint()
@@ -268,8 +282,4 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, doc_id: str = "d
         rare = _rare_members(rest, labels, least)
         labels, rare = merge(pairs.unionByName(_led(rare, least)).distinct(), labels, rare)
         labels, = merge(_paired(rare, _mixed_buckets(rare), least), labels)
-    groups = (texts.select("copy_key", "id").join(labels, "id", "left")
-              .select("copy_key", F.coalesce("label", "id").alias("group_id")))
-    return (rows.select("doc_id", "copy_key").join(groups, "copy_key", "left")
-            .select("doc_id", "group_id", F.coalesce(F.col("doc_id") == F.col("group_id"), F.col("group_id").isNull())
-                    .alias("keep")))
+    return texts, labels

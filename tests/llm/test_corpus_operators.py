@@ -117,6 +117,14 @@ def test_near_duplicates_within_a_crowd_that_shares_a_passage(spark):
     assert [found[i] for i in range(80)] == [*range(60), *range(20, 40)]
 
 
+def test_near_duplicates_hand_few_rows_at_once_to_workers(spark, monkeypatch):
+    name, labelled, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", near_duplicates._labelled, []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(near_duplicates, "_labelled", lambda *a: seen.append(int(spark.conf.get(name))) or labelled(*a))
+    assert near_duplicates.near_duplicates(documents(spark, ["one text", "another"])).count() == 2
+    assert seen == [near_duplicates.BATCH_ROWS] and spark.conf.get(name) == before
+
+
 def test_near_duplicates_are_dropped_by_row(spark):
     a, b, c, d = (prose(seed, 100) for seed in range(200, 204))
     rows = [(1, a), (5, a), (5, b), (5, b), (None, a), (None, c), (None, c), (None, None), (6, d), (6, None)]
