@@ -14,11 +14,12 @@ from postwave.llm.jobs import stored_tokens
 from postwave.llm.language_id import UNDETERMINED, fit_languages, language
 from postwave.llm.mixing import mix
 from postwave.llm.near_duplicates import near_duplicates
-from postwave.session import run_folder, share_package
+from postwave.session import bound_batches, run_folder, share_package
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Label each document with its predicted language; documents without a language go."""
+    bound_batches(spark)
     found = language("text", fit_languages(docs))["lang"]
     return docs.withColumn("lang", found).where(F.col("lang") != UNDETERMINED)
 
@@ -40,6 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents of which benchmark passages are a good part go."""
+    bound_batches(spark)
     # Whole rows take the place of ids, so rows that lack or share an id are judged for themselves.
     rows = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
     found = contamination(rows, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))

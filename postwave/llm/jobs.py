@@ -20,7 +20,7 @@ from postwave.llm.search import search
 from postwave.llm.token_store import read_token_store, write_token_store
 from postwave.llm.toxicity import judge_toxicity
 from postwave.llm.warc import read_archives, write_archives
-from postwave.session import checkpoint_root, run_folder, share_package
+from postwave.session import bound_batches, checkpoint_root, run_folder, share_package
 
 TOKENIZER = "word_bpe_49k.json"
 #: Longest block of an archived page's records. Most pages are longer, so reading puts them together from segments.
@@ -46,6 +46,7 @@ def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stored_tokens(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     """Write documents to a new token store and return what its files hold of each document."""
     spark = docs.sparkSession
+    bound_batches(spark)
     path = run_folder(spark, "token_store")
     write_token_store(docs, path, tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     return read_token_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from postwave.llm import boilerplate, chat, decontamination, fingerprints, jobs, language_id, mixing
@@ -163,6 +164,17 @@ def test_ids_equal_those_of_whole_texts_in_many_alphabets():
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_languages_are_predicted_in_batches_of_bounded_size(spark, monkeypatch):
+    @F.arrow_udf("string")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([str(texts.nbytes)] * len(texts))
+
+    monkeypatch.setattr(corpus_pipeline, "language", lambda text, model: F.struct(batch_bytes(text).alias("lang")))
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"), F.lit("en").alias("lang"))
+    found = corpus_pipeline.identify_language(spark, docs, "").select("lang").distinct().collect()
+    assert len(found) > 1 and max(int(row.lang) for row in found) < 20 << 20
+
+
 def test_contaminated_rows_go_whatever_their_ids(spark, tmp_path):
     question = prose(8, 20)
     spark.createDataFrame([("q", question)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
