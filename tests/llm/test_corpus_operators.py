@@ -164,6 +164,15 @@ def test_ids_equal_those_of_whole_texts_in_many_alphabets():
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
 
 
+def test_each_word_of_a_column_is_encoded_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as definition:
+        words = token_store.WordTokenizer(definition.read())
+    given, encode = [], words._encode
+    words._encode = lambda texts: given.extend(texts) or encode(texts)
+    assert len(list(words.encode(pa.array(["Alpha beta, (beta) gamma.", "alpha, ALPHA beta. Gamma"] * 50)))) == 100
+    assert sorted(" ".join(given).split()) == ["(beta)", ",", ".", "alpha", "beta", "gamma"]
+
+
 def test_languages_are_predicted_in_batches_of_bounded_size(spark, monkeypatch):
     @F.arrow_udf("string")
     def batch_bytes(texts: pa.Array) -> pa.Array:
