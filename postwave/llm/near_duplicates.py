@@ -178,44 +178,76 @@ def _most_odds(least: float) -> float:
     return 1 / least - 1 + 1e-9
 
 
+def _can_be_similar(a: str, b: str, least: float) -> Column:
+    """Whether two texts can reach ``least`` if the rarest shingle they share gives them the profiles a and b.
+
+    A profile has the odds of the text's rarer shingles, the number of its distinct shingles
+    that are not rarer (kept), of all distinct ones and of all with repeats (total). No more
+    can be shared than either text keeps, so the longer text has a part of its own too.
+    """
+    shared = F.least(f"{a}.kept", f"{b}.kept")
+
+    def odds(text: str) -> Column:
+        own = F.col(f"{text}.distinct") - shared
+        return F.greatest(F.col(f"{text}.odds"), own / (F.col(f"{text}.total") - own))
+
+    return odds(a) + odds(b) <= _most_odds(least)
+
+
 def _rare_members(shingles: DataFrame, labels: DataFrame, least: float) -> DataFrame:
-    """Members (band, key, odds, id, label) of buckets of texts that share one of their rarest shingles."""
+    """Members (band, key, profile, id, label) of buckets of texts that share one of their rarest shingles."""
     counts = shingles.sparkSession.sparkContext.broadcast(shingle_counts(shingles))
 
-    @F.arrow_udf("array<struct<key:long,odds:double>>")
+    @F.arrow_udf("array<struct<key:long,odds:double,kept:long,distinct:long,total:long>>")
     def rarest(values: pa.Array) -> pa.Array:
-        found = [rarest_shingles(np.frombuffer(x.as_buffer(), np.uint64), counts.value, least) for x in values]
-        keys = np.concatenate([np.empty(0, np.uint64), *(x for x, _ in found)]).view(np.int64)
-        rows = pa.StructArray.from_arrays([pa.array(keys), pa.array(np.concatenate([np.empty(0), *(x for _, x in found)]))],
-                                          ["key", "odds"])
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(x) for x, _ in found)]), pa.int32()), rows)
-
-    keys = shingles.select(F.col("doc_id").alias("id"), F.inline(rarest("shingles"))).checkpoint()
+        columns, sizes = [[np.empty(0, kind)] for kind in (np.int64, float, np.int64, np.int64, np.int64)], [0]
+        for value in values:
+            shingles = np.frombuffer(value.as_buffer(), np.uint64)
+            keys, odds = rarest_shingles(shingles, counts.value, least)
+            distinct = np.full(len(keys), np.count_nonzero(np.diff(shingles)) + 1)
+            found = keys.view(np.int64), odds, distinct - np.arange(len(keys)), distinct, np.full(len(keys), len(shingles))
+            for column, part in zip(columns, found, strict=True):
+                column.append(part)
+            sizes.append(len(keys))
+        rows = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in columns],
+                                          ["key", "odds", "kept", "distinct", "total"])
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), rows)
+
+    keys = (shingles.select(F.col("doc_id").alias("id"), F.inline(rarest("shingles")))
+            .select("id", "key", F.struct("odds", "kept", "distinct", "total").alias("profile")).checkpoint())
     shared = keys.groupBy("key").count().where("count > 1").select("key")
-    return keys.join(shared, "key").join(labels, "id").select(F.lit(0).alias("band"), "key", "odds", "id", "label").checkpoint()
+    return (keys.join(shared, "key").join(labels, "id")
+            .select(F.lit(0).alias("band"), "key", "profile", "id", "label").checkpoint())
 
 
 def _mixed_buckets(members: DataFrame) -> DataFrame:
     """(band, key, head, size) of the buckets whose members differ in label."""
     return (members.groupBy("band", "key")
-            .agg(F.min_by(F.struct("id", "label", "odds"), "id").alias("head"), F.count("*").alias("size"),
+            .agg(F.min_by(F.struct("id", "label", "profile"), "id").alias("head"), F.count("*").alias("size"),
                  (F.min("label") != F.max("label")).alias("mixed")).where("mixed").drop("mixed"))
 
 
 def _led(members: DataFrame, least: float) -> DataFrame:
     """Pairs (a, b) of each member with the first one of its bucket, unless their labels agree."""
     return (members.join(_mixed_buckets(members), ["band", "key"])
-            .where((F.col("label") != F.col("head.label")) & (F.col("odds") + F.col("head.odds") <= _most_odds(least)))
+            .where((F.col("label") != F.col("head.label")) & _can_be_similar("profile", "head.profile", least))
             .select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct())
 
 
 def _paired(members: DataFrame, buckets: DataFrame, least: float) -> DataFrame:
-    """All pairs (a, b) of members within the given buckets that differ in label and can be similar."""
+    """All pairs (a, b) of members within the given buckets that differ in label and can be similar.
+
+    Profiles are paired before members are. A bucket has far fewer of them, and most members
+    of a large one have a profile that goes with none of another label.
+    """
     few = members.join(buckets.select("band", "key"), ["band", "key"])
-    other = few.select("band", "key", F.col("id").alias("b"), F.col("label").alias("other"), F.col("odds").alias("more"))
-    return (few.join(other, ["band", "key"])
-            .where((F.col("id") < F.col("b")) & (F.col("label") != F.col("other"))
-                   & (F.col("odds") + F.col("more") <= _most_odds(least)))
+    profiles = few.groupBy("band", "key", "profile").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    matches = (profiles.join(profiles.toDF("band", "key", "partner", "lower", "higher"), ["band", "key"])
+               .where((F.least("low", "lower") != F.greatest("high", "higher")) & _can_be_similar("profile", "partner", least))
+               .select("band", "key", "profile", "partner"))
+    other = few.select("band", "key", F.col("profile").alias("partner"), F.col("id").alias("b"), F.col("label").alias("other"))
+    return (few.join(matches, ["band", "key", "profile"]).join(other, ["band", "key", "partner"])
+            .where((F.col("id") < F.col("b")) & (F.col("label") != F.col("other")))
             .select(F.col("id").alias("a"), "b").distinct())
 
 
@@ -228,7 +260,7 @@ def near_duplicates(docs: DataFrame, least: float = SIMILARITY, doc_id: str = "d
     are compared exactly: first everyone with one leader per bucket, which joins most groups,
     then all pairs that are still apart. In buckets of more than SMALL_BUCKET texts, which
     share a frequent passage as a rule, only pairs that also share one of their rarest
-    shingles are compared; no similar pair lacks one.
+    shingles, and enough others for their lengths, are compared; no similar pair lacks them.
 
     keep is true for the document that names its group. Null and blank texts are alone in
     their groups. Rows without an id are not compared and are kept unless they copy another
@@ -254,8 +286,10 @@ def _labelled(rows: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
     texts = texts.checkpoint()
     banded = texts.select("id", F.posexplode("keys").alias("band", "key")).where("id IS NOT NULL")
     shared = banded.groupBy("band", "key").count().where("count > 1").drop("count")
+    # Nothing is known yet of the shingles that members of a band's bucket share.
+    unknown = F.expr("named_struct('odds', 0D, 'kept', 0L, 'distinct', 0L, 'total', 1L)")
     members = (banded.join(shared, ["band", "key"])
-               .select("band", "key", F.lit(0.0).alias("odds"), "id", F.col("id").alias("label")).checkpoint())
+               .select("band", "key", unknown.alias("profile"), "id", F.col("id").alias("label")).checkpoint())
     asked = members.select(F.col("id").alias("doc_id")).distinct()
     shingles = (rows.join(asked, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                 .select("doc_id", sorted_shingles("text").alias("shingles")).checkpoint())

@@ -118,6 +118,31 @@ def test_near_duplicates_within_a_crowd_that_shares_a_passage(spark):
     assert [found[i] for i in range(80)] == [*range(60), *range(20, 40)]
 
 
+def test_texts_just_below_the_limit_are_not_compared_with_a_whole_group(spark, monkeypatch):
+    def edited(seed: int, changes: int) -> str:
+        found = passage.copy()
+        for place in np.random.default_rng(seed).choice(40, changes, replace=False):
+            found[5 * place + 2] = f"edit{seed}x{place}"
+        return " ".join(found)
+
+    # Made up: 50 close copies of one text, and 30 texts that are 0.7 to 0.8 like them; some are repeated as a whole.
+    passage = prose(300, 200).split()
+    texts = [edited(seed, 1) for seed in range(50)] + [edited(seed, 5 + seed % 2) for seed in range(50, 80)]
+    texts += [f"{text} {text}" for text in texts[45:55]]
+    hashes, stops = words.shingle_hashes(pa.array(texts))
+    sets, expected = np.split(hashes, stops[:-1]), list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if near_duplicates.probability_jaccard(sets[a], sets[b]) >= 0.8:
+                low, high = sorted((expected[a], expected[b]))
+                expected = [low if x == high else x for x in expected]
+    paired, pairs = near_duplicates._paired, []
+    monkeypatch.setattr(near_duplicates, "_paired", lambda *a: pairs.append(paired(*a)) or pairs[-1])
+    found = {r.doc_id: r.group_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == expected and len(set(expected)) > 20
+    assert sum(x.count() for x in pairs) < 4 * len(texts)
+
+
 def test_near_duplicates_hand_few_rows_at_once_to_workers(spark, monkeypatch):
     name, labelled, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", near_duplicates._labelled, []
     before = spark.conf.get(name)
