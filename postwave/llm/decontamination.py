@@ -11,9 +11,8 @@ from collections.abc import Iterable, Iterator
 
 import ahocorasick
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 13
@@ -117,6 +116,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, d
 _HITS_TYPE = pa.list_(pa.struct([("item_id", pa.string()), *((x, pa.int32()) for x in ("first_word", "last_word", "start", "end"))]))
 
 
+def covered_words(hits: Column | str) -> Column:
+    """Number of words inside passages; a word counts once, however many passages it is in."""
+    spans = F.array_sort(F.transform(hits, lambda x: F.struct(x["first_word"].cast("long"), x["last_word"].cast("long"))))
+
+    def add(done: Column, span: Column) -> Column:
+        new = span["col2"] - F.greatest(span["col1"] - 1, done["reach"])
+        return F.struct((done["total"] + F.greatest(new, F.lit(0))).alias("total"), F.greatest(done["reach"], span["col2"]).alias("reach"))
+
+    none = F.struct(F.lit(0).cast("long").alias("total"), F.lit(-1).cast("long").alias("reach"))
+    return F.aggregate(spans, none, add, lambda done: done["total"])
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """How much of each document consists of benchmark passages.
 
@@ -124,18 +135,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items found), contaminated (at least a twentieth of the words is hit) and the hits.
     A document without words is not contaminated.
     """
-    @F.pandas_udf("long")
-    def covered(hits: pd.Series) -> pd.Series:
-        def count(own) -> int:
-            total, reach = 0, -1
-            for first, last in sorted((x["first_word"], x["last_word"]) for x in own):
-                total += max(0, last - max(first - 1, reach))
-                reach = max(reach, last)
-            return total
-        return hits.map(count)
-
     items = F.array_sort(F.array_distinct(F.transform("hits", lambda x: x["item_id"])))
-    found = find_passages(docs, benchmark).withColumn("n_hit", covered("hits")).withColumn("items", items)
+    found = find_passages(docs, benchmark).withColumn("n_hit", covered_words("hits")).withColumn("items", items)
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),

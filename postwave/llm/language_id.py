@@ -141,7 +141,8 @@ def language(text: Column | str, model: LanguageModel) -> Column:
     def predict(texts: pd.Series) -> pd.DataFrame:
         return shared.value.predict(texts)
 
-    return predict(text)
+    # Spark would predict once more for a filter on the result if it took the function for a deterministic one.
+    return predict.asNondeterministic()(text)
 
 
 def predict_languages(docs: DataFrame) -> DataFrame:

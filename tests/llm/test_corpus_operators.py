@@ -3,6 +3,8 @@
 All texts, ids and conversations are made up for these tests.
 """
 
+import contextlib
+import io
 import itertools
 import os
 import random
@@ -209,6 +211,26 @@ def test_languages_are_predicted_in_batches_of_bounded_size(spark, monkeypatch):
     assert len(found) > 1 and max(int(row.lang) for row in found) < 20 << 20
 
 
+def python_steps(df):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    return re.findall(r"ArrowEvalPython|MapInArrow|MapInPandas", plan.getvalue())
+
+
+def test_each_document_goes_through_one_python_worker_per_stage(spark, tmp_path):
+    docs = documents(spark, [prose(i, 40) for i in range(100)])
+    assert python_steps(corpus_pipeline.identify_language(spark, docs, "")) == ["ArrowEvalPython"]
+    spark.createDataFrame([("q", prose(8, 20))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert python_steps(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))) == ["MapInArrow"]
+
+
+def test_words_in_several_passages_are_hit_once(spark):
+    hits = [[(5, 9), (0, 3), (2, 6)], [(4, 4), (4, 4), (0, 1)], []]
+    rows = [([(f"q{i}", a, b, 0, 0) for i, (a, b) in enumerate(own)],) for own in hits] + [(None,)]
+    found = spark.createDataFrame(rows, f"hits {decontamination.HITS}").select(decontamination.covered_words("hits")).collect()
+    assert [row[0] for row in found] == [10, 3, 0, None]
+
+
 def test_contaminated_rows_go_whatever_their_ids(spark, tmp_path):
     question = prose(8, 20)
     spark.createDataFrame([("q", question)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
